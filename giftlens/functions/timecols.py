@@ -28,7 +28,7 @@ def lit_date(d: _dt.date | str) -> Column:
 
 def wall_clock(ts: Column | str, tz: str) -> Column:
     """Wall-clock time (TIMESTAMP_NTZ) of an instant in zone ``tz``."""
-    return F.convert_timezone(F.lit(tz), F.col(ts) if isinstance(ts, str) else ts)
+    return F.convert_timezone(None, F.lit(tz), F.col(ts) if isinstance(ts, str) else ts)
 
 
 def zone_date(ts: Column | str, tz: str) -> Column:
