@@ -596,8 +596,9 @@ def recency_and_rhythm(daily: DataFrame, as_of: dt.date) -> DataFrame:
         F.sum(gap * gap).alias("g_sq"),
     )
     n_gaps = c("r_rows") - 1
-    mean = c("g_sum") / n_gaps
-    var = F.greatest((c("g_sq") - n_gaps * mean * mean) / (n_gaps - 1), _d(0))
+    g_sum, g_sq = F.coalesce(c("g_sum"), _d(0)), F.coalesce(c("g_sq"), _d(0))
+    mean = g_sum / n_gaps
+    var = F.greatest((g_sq - n_gaps * mean * mean) / (n_gaps - 1), _d(0))
     second = F.when(c("n1") >= 2, c("d1")).otherwise(c("d2"))
     return agg.select(
         "donor_id",
