@@ -18,7 +18,10 @@ from giftlens.operators import gift_history as gh
 from giftlens.operators import labels as lb
 from giftlens.operators import monthly as mo
 from giftlens.operators.slices import rfm_next90
-from giftlens.operators.universe import eligible_universe
+from giftlens.operators import cohorts as co
+from giftlens.operators import universe as un
+from giftlens.models import tasks
+from giftlens.plans import snapshot as sn
 from giftlens.sources import Tables
 
 AS_OF = dt.date(2025, 1, 1)
@@ -32,7 +35,7 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 
 def _spine(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
-    return eligible_universe(t.gift_records, t.subscriptions, as_of, ELIGIBILITY_MONTHS)
+    return un.eligible_universe(t.gift_records, t.subscriptions, as_of, ELIGIBILITY_MONTHS)
 
 
 # ---------------------------------------------------------------- entry slice
@@ -224,7 +227,7 @@ def quarterly_giving_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- universe and labels
 
-def eligible_universe_job(spark: SparkSession, root: str) -> DataFrame:
+def eligible_universe(spark: SparkSession, root: str) -> DataFrame:
     return _spine(_t(spark, root))
 
 
@@ -281,3 +284,40 @@ def operational_labels(spark: SparkSession, root: str) -> DataFrame:
 def horizon_labels(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return lb.horizon_labels(t.gift_records, _spine(t), AS_OF, horizon_days=7)
+
+
+# ---------------------------------------------------------------- snapshots, cohorts and label profiles
+
+def snapshot_at_date(spark: SparkSession, root: str) -> DataFrame:
+    return sn.build_snapshot(_t(spark, root), AS_OF, ELIGIBILITY_MONTHS)
+
+
+def train_oot_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return sn.train_oot_snapshots(_t(spark, root), TRAIN_AS_OF, OOT_AS_OF, ELIGIBILITY_MONTHS)
+
+
+def model_feature_columns(spark: SparkSession, root: str) -> DataFrame:
+    snap = sn.build_snapshot(_t(spark, root), AS_OF, ELIGIBILITY_MONTHS)
+    return spark.createDataFrame(sn.feature_columns(snap), "feature string, kind string")
+
+
+def label_task_types(spark: SparkSession, root: str) -> DataFrame:
+    snap = sn.build_snapshot(_t(spark, root), AS_OF, ELIGIBILITY_MONTHS)
+    return tasks.label_task_types(snap, sn.label_columns(snap))
+
+
+def grid_profile_selection(spark: SparkSession, root: str) -> DataFrame:
+    snap = sn.build_snapshot(_t(spark, root), AS_OF, ELIGIBILITY_MONTHS)
+    types = tasks.label_task_types(snap, sn.label_columns(snap))
+    return tasks.grid_profiles(snap, types)
+
+
+def cohort_base(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per-donor columns the default cohorts test: identity flags and lifetime giving."""
+    ident = dp.donor_identity_flags(t.gift_records, t.subscriptions, as_of)
+    life = gh.lifetime_giving(t.gift_records, as_of).select("donor_id", "lifetime_gift_count", "lifetime_amount", "tenure_years")
+    return ident.join(life, "donor_id", "left")
+
+
+def cohort_membership(spark: SparkSession, root: str) -> DataFrame:
+    return co.cohort_membership(cohort_base(_t(spark, root)), co.DEFAULT_COHORTS)
