@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftlens.functions.timecols import lit_date, utc_date
+from giftlens.functions.timecols import lit_date
 from giftlens.operators.aggregation import Group, run_groups
-from giftlens.operators.engagement import identified_site_rows
+from giftlens.operators import engagement as en
+from giftlens.operators import monthly as mo
 from giftlens.operators.gift_history import GIVING_TUESDAY_DATES, entity_rows, entity_summary, prepare_gifts
-from giftlens.operators.monthly import program_charges
 
 c = F.col
 MIDLEVEL_THRESHOLD = 1_000.0
@@ -239,10 +239,9 @@ def giving_propensity_labels(gifts: DataFrame, spine: DataFrame, as_of: dt.date)
 
 
 def monthly_revenue(subscriptions: DataFrame, recurring_charges: DataFrame, as_of: dt.date) -> DataFrame:
-    t = lit_date(as_of)
-    ch = program_charges(subscriptions, recurring_charges)
-    ch = ch.where((c("charge_date") >= t) & (c("charge_date") < F.date_add(t, 365)))
-    return ch.groupBy("donor_id").agg(F.sum("amount").cast("double").alias("_monthly_revenue"))
+    """Program charge revenue per donor in ``[T, T + 365 days)``."""
+    charges = mo.program_charges(subscriptions, recurring_charges)
+    return run_groups(charges, [mo.program_label_charge_group(as_of)]).select("donor_id", "_monthly_revenue")
 
 
 REVENUE_COLUMNS = [
@@ -338,115 +337,16 @@ def next_gift_preference_labels(gifts: DataFrame, spine: DataFrame, as_of: dt.da
 
 # ---------------------------------------------------------------- program, email and site labels
 
-MONTHLY_LABEL_COLUMNS = [
-    "label_will_start_monthly_next_90d", "label_will_start_monthly_next_365d", "label_will_churn_monthly_next_6m",
-    "label_will_upgrade_monthly_next_6m", "label_will_downgrade_monthly_next_6m", "label_monthly_amt_next_6m",
-]
-
-
-def monthly_label_table(subscriptions: DataFrame, recurring_charges: DataFrame, as_of: dt.date) -> DataFrame:
-    t = lit_date(as_of)
-    j, r = utc_date("joined_at"), utc_date("retired_at")
-    active = (j <= t) & (c("retired_at").isNull() | (r > t))
-    subs = subscriptions.where(c("donor_id").isNotNull()).groupBy("donor_id").agg(
-        _flag(active).alias("_active"),
-        _flag((j > t) & (j < F.date_add(t, 90))).alias("_start90"),
-        _flag((j > t) & (j < F.date_add(t, 365))).alias("_start365"),
-        _flag(active & (r >= t) & (r < F.date_add(t, 180))).alias("_churn"),
-    )
-    ch = program_charges(subscriptions, recurring_charges).where(c("amount").isNotNull())
-    d = c("charge_date")
-    nxt = (d >= t) & (d < F.date_add(t, 180))
-    prv = (d >= F.date_sub(t, 180)) & (d < t)
-    charges = ch.where(prv | nxt).groupBy("donor_id").agg(
-        F.sum(F.when(nxt, c("amount"))).cast("double").alias("_amt_next"),
-        F.median(F.when(nxt, c("amount").cast("double"))).alias("_med_next"),
-        F.median(F.when(prv, c("amount").cast("double"))).alias("_med_prev"),
-    )
-    both = subs.join(charges, "donor_id", "full")
-    not_active = F.coalesce(c("_active"), F.lit(0)) == 0
-    return both.select(
-        "donor_id",
-        F.when(not_active & (c("_start90") == 1), 1).otherwise(0).alias("label_will_start_monthly_next_90d"),
-        F.when(not_active & (c("_start365") == 1), 1).otherwise(0).alias("label_will_start_monthly_next_365d"),
-        F.coalesce(c("_churn"), F.lit(0)).alias("label_will_churn_monthly_next_6m"),
-        F.when(c("_med_next") > c("_med_prev"), 1).otherwise(0).alias("label_will_upgrade_monthly_next_6m"),
-        F.when(c("_med_next") < c("_med_prev"), 1).otherwise(0).alias("label_will_downgrade_monthly_next_6m"),
-        F.coalesce(c("_amt_next"), F.lit(0.0)).alias("label_monthly_amt_next_6m"),
-    )
-
-
 def monthly_program_labels(subscriptions: DataFrame, recurring_charges: DataFrame, spine: DataFrame,
                            as_of: dt.date) -> DataFrame:
-    return on_spine(spine, monthly_label_table(subscriptions, recurring_charges, as_of), MONTHLY_LABEL_COLUMNS)
-
-
-EMAIL_LABEL_COLUMNS = [
-    "label_email_open_rate_next_90d", "label_email_click_rate_next_90d", "label_will_open_next_campaign_email",
-    "label_will_click_next_campaign_email", "label_will_unsubscribe_next_90d",
-]
-
-
-def email_label_table(email_events: DataFrame, as_of: dt.date) -> DataFrame:
-    start = F.lit(dt.datetime.combine(as_of, dt.time(), tzinfo=dt.timezone.utc))
-    end = F.lit(dt.datetime.combine(as_of + dt.timedelta(days=90), dt.time(), tzinfo=dt.timezone.utc))
-    e = email_events.where(c("donor_id").isNotNull()).groupBy("donor_id", "email_id").agg(
-        F.min("sent_at").alias("sent_at"),
-        F.max(c("last_opened_at").isNotNull().cast("int")).alias("opened"),
-        F.max(c("last_clicked_at").isNotNull().cast("int")).alias("clicked"),
-        F.max(F.coalesce(c("is_campaign_email"), F.lit(False)).cast("int")).alias("campaign"),
-        F.max((c("event_type") == "unsubscribe").cast("int")).alias("unsub_event"),
-        F.max(c("unsubscribed_at")).alias("unsub_at"),
-    )
-    in90 = (c("sent_at") >= start) & (c("sent_at") < end)
-    unsub = (in90 & (F.coalesce(c("unsub_event"), F.lit(0)) == 1)) | ((c("unsub_at") >= start) & (c("unsub_at") < end))
-    agg = e.groupBy("donor_id").agg(
-        F.count(F.when(in90, 1)).alias("_sent"),
-        F.sum(F.when(in90, c("opened"))).alias("_opened"),
-        F.sum(F.when(in90, c("clicked"))).alias("_clicked"),
-        F.min_by(F.struct("opened", "clicked"), F.when((c("campaign") == 1) & (c("sent_at") > start),
-                                                       F.struct("sent_at", "email_id"))).alias("_next"),
-        _flag(unsub).alias("_unsub"),
-    )
-    return agg.select(
-        "donor_id",
-        F.when(c("_sent") > 0, c("_opened") / c("_sent")).alias("label_email_open_rate_next_90d"),
-        F.when(c("_sent") > 0, c("_clicked") / c("_sent")).alias("label_email_click_rate_next_90d"),
-        c("_next.opened").alias("label_will_open_next_campaign_email"),
-        c("_next.clicked").alias("label_will_click_next_campaign_email"),
-        c("_unsub").alias("label_will_unsubscribe_next_90d"),
-    )
+    table = mo.monthly_label_table(subscriptions, recurring_charges, as_of)
+    return on_spine(spine, table, mo.MONTHLY_LABEL_COLUMNS)
 
 
 def email_engagement_labels(email_events: DataFrame, spine: DataFrame, as_of: dt.date) -> DataFrame:
-    out = on_spine(spine, email_label_table(email_events, as_of), EMAIL_LABEL_COLUMNS)
-    return out.select(
-        "donor_id",
-        *[c(x).cast("double" if "rate" in x else "int").alias(x) for x in EMAIL_LABEL_COLUMNS],
-    )
-
-
-SITE_LABEL_COLUMNS = ["label_will_visit_site_next_30d", "label_num_sessions_next_90d", "label_project_page_views_next_90d"]
-
-
-def site_label_table(site_sessions: DataFrame, tracking_users: DataFrame, as_of: dt.date) -> DataFrame:
-    t = lit_date(as_of)
-    rows = identified_site_rows(site_sessions, tracking_users)
-    rows = rows.where((c("day") >= t) & (c("day") < F.date_add(t, 90)))
-    project = F.coalesce(F.lower(c("landing_page")).contains("/project/"), F.lit(False))
-    return rows.groupBy("donor_id").agg(
-        _flag(c("day") < F.date_add(t, 30)).alias("label_will_visit_site_next_30d"),
-        F.count_distinct("session_id").alias("label_num_sessions_next_90d"),
-        F.count(F.when(project, 1)).alias("label_project_page_views_next_90d"),
-    )
+    return on_spine(spine, en.email_label_table(email_events, as_of), en.EMAIL_LABEL_COLUMNS)
 
 
 def site_behavior_labels(site_sessions: DataFrame, tracking_users: DataFrame, spine: DataFrame,
                          as_of: dt.date) -> DataFrame:
-    out = on_spine(spine, site_label_table(site_sessions, tracking_users, as_of), SITE_LABEL_COLUMNS)
-    return out.select(
-        "donor_id",
-        c("label_will_visit_site_next_30d").cast("int"),
-        c("label_num_sessions_next_90d").cast("bigint"),
-        c("label_project_page_views_next_90d").cast("bigint"),
-    )
+    return on_spine(spine, en.site_label_table(site_sessions, tracking_users, as_of), en.SITE_LABEL_COLUMNS)

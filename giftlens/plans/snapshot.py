@@ -19,19 +19,18 @@ and label groups, and Spark reuses their shuffles within the query.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftlens.functions.text import zip5
+from giftlens.functions.timecols import lit_date
 from giftlens.operators import donor_profile as dp
 from giftlens.operators import engagement as en
 from giftlens.operators import gift_history as gh
 from giftlens.operators import labels as lb
 from giftlens.operators import monthly as mo
 from giftlens.operators.aggregation import Group, run_groups
-from giftlens.operators.universe import eligible_universe
 from giftlens.sources import Tables
 
 c = F.col
@@ -67,28 +66,41 @@ def gift_label_groups(as_of: dt.date) -> list[Group]:
             lb.seasonal_group(as_of)]
 
 
-def _drop_private(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    keep = set(keep)
-    return df.select(*[x for x in df.columns if not x.startswith("_") or x in keep])
-
-
 def _left(base: DataFrame, other: DataFrame) -> DataFrame:
     return base.join(other, "donor_id", "left")
 
 
+def universe_groups(as_of: dt.date, eligibility_months: int | None) -> tuple[Group, Group]:
+    """Membership flags of the universe: recent gift, or a program subscription then."""
+    t = lit_date(as_of)
+    d = c("payment_date")
+    if eligibility_months is None:
+        recent, current = F.lit(True), F.lit(True)
+    else:
+        start = F.add_months(t, -eligibility_months)
+        recent = (d >= start) & (d < t)
+        current = (c("j") < t) & (c("retired_at").isNull() | (c("r") >= start))
+    gift_part = Group("universe_gifts", [F.count(F.when(recent, 1)).alias("_recent")], [("_recent", c("_recent"), "bigint")])
+    sub_part = Group("universe_subs", [F.max(F.when(current, 1).otherwise(0)).alias("_current_member")],
+                     [("_current_member", c("_current_member"), "int")])
+    return gift_part, sub_part
+
+
 def build_snapshot(t: Tables, as_of: dt.date, eligibility_months: int | None = 24,
                    opportunity_days: int = 365) -> DataFrame:
-    """One row per universe donor at ``as_of``: features, then imputed ``label_`` columns."""
+    """One row per universe donor at ``as_of``: features, then imputed ``label_`` columns.
+
+    Each source is aggregated once: gifts (one donor aggregate, one entity
+    aggregate, one per-day aggregate), subscriptions, charges, emails, web
+    rows and shares; the per-donor results are joined on donor_id.
+    """
     gifts = t.gift_records
-    spine = eligible_universe(gifts, t.subscriptions, as_of, eligibility_months)
+    gift_universe, sub_universe = universe_groups(as_of, eligibility_months)
 
-    # gifts: one donor aggregate for every history feature and gift label
     hist = history_groups(as_of)
     labs = gift_label_groups(as_of)
-    rows = gh.prepare_gifts(gifts, as_of)
-    gift_table = run_groups(rows, hist + labs, base_aggs=[gh.N_H()])
+    gift_table = run_groups(gh.prepare_gifts(gifts, as_of), hist + labs + [gift_universe], base_aggs=[gh.N_H()])
 
-    # gifts: entity aggregate (history and next-year rows)
     ent_rows = gh.prepare_gifts(gifts.where(c("payment_date") < F.date_add(F.lit(as_of), 365)), as_of)
     summary = gh.entity_summary(gh.entity_rows(ent_rows))
     entity = gh.entity_features(summary)
@@ -99,34 +111,30 @@ def build_snapshot(t: Tables, as_of: dt.date, eligibility_months: int | None = 2
         F.when(c("en_af") != 0, F.coalesce(c("en_top_future_category"), F.lit(0.0)) / c("en_af"))
         .alias("label_pct_future_dollars_to_top_category_next_365d"),
     )
-
-    # gifts: per-day aggregate
     daily = gh.recency_and_rhythm(gh.daily_gifts(gifts, as_of), as_of)
 
-    # other sources, one row per donor each
-    members = dp.members_before(t.subscriptions, as_of).withColumn("_member", F.lit(1))
-    sub_zip = (
-        t.subscriptions.where(c("donor_zip").isNotNull() & c("donor_id").isNotNull())
-        .groupBy("donor_id").agg(F.min_by("donor_zip", F.struct("joined_at", "subscription_id")).alias("_sub_zip"))
-    )
-    monthly_value = mo.monthly_value_features(t.subscriptions, t.recurring_charges, gifts, as_of)
-    monthly_life = mo.monthly_lifecycle_features(t.subscriptions, t.recurring_charges, gifts, as_of)
-    email_feat = en.email_engagement_features(t.email_events, as_of)
-    site_act = en.site_activity_features(t.site_sessions, t.tracking_users, as_of)
-    site_mix = en.site_mix_features(t.site_sessions, t.tracking_users, as_of)
+    sub_table = run_groups(
+        mo.subscription_rows(t.subscriptions),
+        [mo.member_group(as_of), mo.lifecycle_sub_group(as_of), mo.program_label_sub_group(as_of),
+         mo.subscription_zip_group(), sub_universe])
+    charge_table = run_groups(
+        mo.program_charges(t.subscriptions, t.recurring_charges),
+        [mo.charge_value_group(as_of), mo.last_charge_group(as_of), mo.program_label_charge_group(as_of)])
+    email_table = run_groups(en.email_by_id(t.email_events), [en.email_feature_group(as_of), en.email_label_group(as_of)])
+    site_table = run_groups(en.identified_site_rows(t.site_sessions, t.tracking_users),
+                            [en.site_activity_group(as_of), en.site_mix_group(as_of), en.site_label_group(as_of)])
     share_feat = en.sharing_features(t.share_actions, as_of)
     shared_months = dp.share_months(t.share_actions).withColumn("_shared", F.lit(1))
     opened = dp.open_projects(t.projects, as_of, opportunity_days)
-    open_teachers = opened.select(c("teacher_id").alias("top_teacher_id")).where(c("top_teacher_id").isNotNull()).distinct().withColumn("_t_open", F.lit(1))
-    open_schools = opened.select(c("school_id").alias("top_school_id")).where(c("top_school_id").isNotNull()).distinct().withColumn("_s_open", F.lit(1))
-    monthly_labels = lb.monthly_label_table(t.subscriptions, t.recurring_charges, as_of)
-    monthly_revenue = lb.monthly_revenue(t.subscriptions, t.recurring_charges, as_of)
-    email_labels = lb.email_label_table(t.email_events, as_of)
-    site_labels = lb.site_label_table(t.site_sessions, t.tracking_users, as_of)
-
-    s = spine
-    for part in (gift_table, entity, daily, members, sub_zip, monthly_value, monthly_life, email_feat, site_act,
-                 site_mix, share_feat, entity_labels, monthly_labels, monthly_revenue, email_labels, site_labels):
+    open_teachers = (opened.select(c("teacher_id").alias("top_teacher_id")).where(c("top_teacher_id").isNotNull())
+                     .distinct().withColumn("_t_open", F.lit(1)))
+    open_schools = (opened.select(c("school_id").alias("top_school_id")).where(c("top_school_id").isNotNull())
+                    .distinct().withColumn("_s_open", F.lit(1)))
+
+    s = gift_table.join(sub_table, "donor_id", "full")
+    s = s.where((F.coalesce(c("_recent"), F.lit(0)) > 0) | (F.coalesce(c("_current_member"), F.lit(0)) == 1))
+    s = s.withColumn("as_of", F.lit(as_of))
+    for part in (entity, daily, charge_table, email_table, site_table, share_feat, entity_labels):
         s = _left(s, part)
     s = s.join(open_teachers, "top_teacher_id", "left").join(open_schools, "top_school_id", "left")
     s = s.join(shared_months, (s.donor_id == shared_months.donor_id) & (s._latest_gift_month == shared_months._share_month),
@@ -134,8 +142,7 @@ def build_snapshot(t: Tables, as_of: dt.date, eligibility_months: int | None = 2
     zips = F.broadcast(dp.zip_attributes(t.zip_census))
     s = s.withColumn("_zip5", zip5(F.coalesce(c("_gift_zip"), c("_sub_zip"))))
     s = s.join(zips, s._zip5 == zips.zip5, "left").drop("zip5")
-
-    return _assemble(s, hist, labs)
+    return _assemble(s, as_of, hist, labs)
 
 
 def _identity_columns() -> list[Column]:
@@ -156,27 +163,16 @@ FEATURE_ORDER_AFTER_IDENTITY = [
 ]
 
 
-def _assemble(s: DataFrame, hist: list[Group], labs: list[Group]) -> DataFrame:
+def _assemble(s: DataFrame, as_of: dt.date, hist: list[Group], labs: list[Group]) -> DataFrame:
     hist_cols = [n for g in hist for n in g.columns if not n.startswith("_")]
     identity_tail = [x for x in FEATURE_ORDER_AFTER_IDENTITY if x in hist_cols]
     gift_feats = [x for x in hist_cols if x not in identity_tail]
     zip_cols = [f"zip_{a}" for a in dp.ZIP_ATTRIBUTES] + ["zip_log_total_population"]
     entity_cols = gh.BREADTH_COLUMNS + gh.ENTROPY_COLUMNS + gh.LOYALTY_COLUMNS
-    monthly_cols = ["monthly_lifetime_amount", "monthly_median_gift_amount", "monthly_amount_12m",
-                    "pct_amount_monthly_lifetime", "pct_amount_monthly_12m", "is_monthly_donor_current",
-                    "months_on_program", "months_since_last_monthly_charge", "monthly_longest_streak_months",
-                    "monthly_joined_before_first_project_gift"]
-    email_cols = ["emails_sent_3m", "emails_opened_3m", "emails_clicked_3m", "email_open_rate_3m", "email_click_rate_3m",
-                  "emails_sent_12m", "emails_opened_12m", "emails_clicked_12m", "email_open_rate_12m",
-                  "email_click_rate_12m", "email_open_rate_velocity_3m_vs_12m", "days_since_last_email_sent"]
-    site_cols = ["days_with_any_site_activity_3m", "avg_sessions_per_active_day_3m", "avg_session_duration_min_3m",
-                 "checkout_intent_min_per_session_3m", "campaign_session_share_3m", "days_since_last_cart_visit",
-                 "share_project_page_session_pct_3m", "share_teacher_page_session_pct_3m",
-                 "share_search_page_session_pct_3m", "device_share_mobile_3m", "device_share_desktop_3m",
-                 "device_share_tablet_3m"]
-    share_cols = ["share_events_lifetime", "share_events_12m", "share_active_months_12m", "share_gap_mean_days",
-                  "share_gap_cv_days", "share_month_coverage_ratio"]
     has_history = F.coalesce(c("_history_rows"), F.lit(0)) > 0
+    member = F.coalesce(c("_member"), F.lit(0)) == 1
+    value_cols = [c(x) for x in mo.MONTHLY_VALUE_COLUMNS[:3]] + mo.value_shares(c("lifetime_amount"), c("gift_amount_12m"))
+    life_cols = mo.lifecycle_columns(as_of, c("first_donation_date"), member)
     features: list[Column] = [c("donor_id"), c("as_of")]
     features += _identity_columns()
     features += [c(x) for x in identity_tail]
@@ -184,7 +180,9 @@ def _assemble(s: DataFrame, hist: list[Group], labs: list[Group]) -> DataFrame:
     features += [c(x) for x in gift_feats]
     features += [c(x) for x in gh.RECENCY_COLUMNS + gh.RHYTHM_COLUMNS]
     features += [c(x) for x in entity_cols]
-    features += [c(x) for x in monthly_cols + email_cols + site_cols + share_cols]
+    features += value_cols
+    features += life_cols
+    features += [c(x) for x in en.EMAIL_FEATURE_COLUMNS + en.SITE_ACTIVITY_COLUMNS + en.SITE_MIX_COLUMNS + en.SHARING_COLUMNS]
     features += [
         F.when(has_history, F.coalesce(c("_t_open"), F.lit(0))).cast("int").alias("teacher_still_available_during_range"),
         F.when(has_history, F.coalesce(c("_s_open"), F.lit(0))).cast("int").alias("school_still_available_during_range"),
@@ -194,14 +192,13 @@ def _assemble(s: DataFrame, hist: list[Group], labs: list[Group]) -> DataFrame:
     revenue_parts = [x for x in label_cols if x.startswith("_")]
     plain_labels = [x for x in label_cols if not x.startswith("_")]
     out = s.select(*features, *[c(x) for x in plain_labels + revenue_parts], "_monthly_revenue",
-                   *[c(x) for x in lb.MONTHLY_LABEL_COLUMNS + lb.EMAIL_LABEL_COLUMNS + lb.SITE_LABEL_COLUMNS],
+                   *[c(x) for x in mo.MONTHLY_LABEL_COLUMNS + en.EMAIL_LABEL_COLUMNS + en.SITE_LABEL_COLUMNS],
                    "label_will_give_to_teacher_previously_supported_next_365d",
                    "label_will_give_to_new_schools_next_365d",
                    "label_pct_future_dollars_to_top_category_next_365d")
     out = lb.revenue_from_parts(out)
     labels = [x for x in out.columns if x.startswith("label_")]
-    out = lb.impute_labels(out, labels)
-    return out
+    return lb.impute_labels(out, labels)
 
 
 def feature_columns(snapshot: DataFrame) -> list[tuple[str, str]]:
