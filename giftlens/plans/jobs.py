@@ -20,6 +20,7 @@ from giftlens.operators import monthly as mo
 from giftlens.operators.slices import rfm_next90
 from giftlens.operators import cohorts as co
 from giftlens.operators import universe as un
+from giftlens.models import feature_stats as fs
 from giftlens.models import tasks
 from giftlens.plans import snapshot as sn
 from giftlens.sources import Tables
@@ -321,3 +322,38 @@ def cohort_base(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
 
 def cohort_membership(spark: SparkSession, root: str) -> DataFrame:
     return co.cohort_membership(cohort_base(_t(spark, root)), co.DEFAULT_COHORTS)
+
+
+# ---------------------------------------------------------------- feature statistics over gifts
+
+GIFT_CATEGORICALS = ["project_category", "project_grade", "sty_status", "referral_source", "referral_medium",
+                     "payment_type", "is_green_payment"]
+
+
+def _gift_numeric(t: Tables) -> tuple[DataFrame, list[str]]:
+    g = t.gift_records
+    return g, fs.numeric_features(g)
+
+
+def low_variance_features(spark: SparkSession, root: str) -> DataFrame:
+    g, names = _gift_numeric(_t(spark, root))
+    return fs.low_variance_features(g, names)
+
+
+def correlated_feature_removal(spark: SparkSession, root: str) -> DataFrame:
+    g, names = _gift_numeric(_t(spark, root))
+    return fs.correlated_feature_removal(g, names)
+
+
+def feature_preprocessing_stats(spark: SparkSession, root: str) -> DataFrame:
+    g, names = _gift_numeric(_t(spark, root))
+    return fs.preprocessing_stats(g, names)
+
+
+def category_levels(spark: SparkSession, root: str) -> DataFrame:
+    return fs.category_levels(_t(spark, root).gift_records, GIFT_CATEGORICALS)
+
+
+def approx_feature_medians(spark: SparkSession, root: str) -> DataFrame:
+    g, names = _gift_numeric(_t(spark, root))
+    return fs.approx_feature_medians(g, names)

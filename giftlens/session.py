@@ -34,21 +34,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting always wins. Only when it is unset (local runs and
-    tests) is a fresh private folder created and recorded in the session.
+    The cluster's setting always wins. Only when neither the setting nor the
+    context has one (local runs and tests) is a fresh private folder
+    created for this application.
     """
-    current = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="giftlens-ckpt-")
-        spark.conf.set(_CHECKPOINT_KEY, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+        current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
+        if not current:
+            current = tempfile.mkdtemp(prefix="giftlens-ckpt-")
+        sc.setCheckpointDir(current)
+        current = sc.getCheckpointDir() or current
     return current
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
     return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
