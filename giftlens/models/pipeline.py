@@ -97,6 +97,8 @@ def estimator(kind: str, label: str, n_train: int, params: dict | None = None, w
     """
     p = dict(params or {})
     n = max(n_train, 1)
+    # minimum rows per leaf is capped at 5% of the training rows, so a small cohort can still split
+    leaf_cap = max(1, n // 20)
     if kind == "logreg":
         c_inv = p.pop("C", 1.0)
         est = LogisticRegression(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 1000),
@@ -105,14 +107,14 @@ def estimator(kind: str, label: str, n_train: int, params: dict | None = None, w
     elif kind == "lgbm":
         est = GBTClassifier(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 1000),
                             maxDepth=p.pop("maxDepth", 4), stepSize=p.pop("stepSize", 0.03),
-                            minInstancesPerNode=p.pop("minInstancesPerNode", 300), seed=42)
+                            minInstancesPerNode=min(p.pop("minInstancesPerNode", 300), leaf_cap), seed=42)
     elif kind == "ridge":
         est = LinearRegression(labelCol=label, featuresCol="features", regParam=p.pop("alpha", 1.0) / n,
                                elasticNetParam=0.0, standardization=False)
     elif kind == "lgbm_regressor":
         est = GBTRegressor(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 300),
                            maxDepth=p.pop("maxDepth", 4), stepSize=p.pop("stepSize", 0.03),
-                           minInstancesPerNode=p.pop("minInstancesPerNode", 20), seed=42)
+                           minInstancesPerNode=min(p.pop("minInstancesPerNode", 20), leaf_cap), seed=42)
     elif kind == "tweedie":
         est = GeneralizedLinearRegression(labelCol=label, featuresCol="features", family="tweedie",
                                           variancePower=p.pop("variancePower", 1.5), linkPower=0.0,

@@ -95,10 +95,13 @@ def run_cv_grid_search(train: DataFrame, spec: FeatureSpec, label: str, kind: st
         maps.append({est.getParam(k): v for k, v in combo.items()})
     if not maps or maps == [{}]:
         maps = builder.build()
-    data = fold_column(train, folds=folds).withColumn(label, c(label).cast("double"))
+    data = fold_column(train, folds=folds).withColumn(label, c(label).cast("double")).persist()
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator(task, label),
                         foldCol="fold", numFolds=folds, parallelism=parallelism, seed=SEED)
-    cv_model = cv.fit(data)
+    try:
+        cv_model = cv.fit(data)
+    finally:
+        data.unpersist()
     metrics = list(cv_model.avgMetrics)
     if task == "regression":
         metrics = [-m for m in metrics]

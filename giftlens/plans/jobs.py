@@ -8,6 +8,8 @@ parameter explicitly.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,10 @@ from giftlens.operators import universe as un
 from giftlens.models import feature_stats as fs
 from giftlens.models import tasks
 from giftlens.plans import snapshot as sn
-from giftlens.sources import Tables
+from giftlens.session import scratch_path
+from giftlens.sources import Tables, ingest
+from giftlens.sources.tables import table_path
+from giftlens.streaming import monthly_streams as streams
 
 AS_OF = dt.date(2025, 1, 1)
 TRAIN_AS_OF = dt.date(2024, 1, 1)
@@ -357,3 +362,44 @@ def category_levels(spark: SparkSession, root: str) -> DataFrame:
 def approx_feature_medians(spark: SparkSession, root: str) -> DataFrame:
     g, names = _gift_numeric(_t(spark, root))
     return fs.approx_feature_medians(g, names)
+
+
+# ---------------------------------------------------------------- ingest and streams
+
+def _scratch(spark: SparkSession, root: str, name: str) -> str:
+    tag = os.path.basename(os.path.abspath(root))
+    return scratch_path(spark, os.path.join("runs", tag, name))
+
+
+def validated_gift_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_gifts(spark, table_path(root, "gift_records"), _scratch(spark, root, "gift_ingest"))
+
+
+def typed_session_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_sessions(spark, table_path(root, "site_sessions"), _scratch(spark, root, "session_ingest"))
+
+
+def _run_stream(spark: SparkSession, root: str, name: str, frame: DataFrame, mode: str) -> DataFrame:
+    base = _scratch(spark, root, name + "_" + uuid.uuid4().hex[:8])
+    q = streams.run_to_sink(frame, f"{base}/result", f"{base}/checkpoint", mode)
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/result")
+
+
+def streaming_email_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    frame = streams.email_monthly_counts_stream(streams.email_stream_source(spark, root, "email_events.parquet"),
+                                                t.donor_accounts)
+    return _run_stream(spark, root, "email_monthly_stream", frame, "complete")
+
+
+def streaming_share_monthly(spark: SparkSession, root: str) -> DataFrame:
+    frame = streams.share_monthly_counts_stream(streams.share_stream_source(spark, root, "share_actions.parquet"))
+    return _run_stream(spark, root, "share_monthly_stream", frame, "complete")
+
+
+def streaming_site_day_sessions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    frame = streams.site_day_sessions_stream(streams.site_stream_source(spark, root, "site_sessions.parquet"),
+                                             t.tracking_users)
+    return _run_stream(spark, root, "site_day_sessions_stream", frame, "complete")

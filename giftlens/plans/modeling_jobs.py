@@ -119,6 +119,8 @@ def propensity_logistic_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 BOOSTED_SETTINGS = {"maxIter": 1000, "maxDepth": 4, "stepSize": 0.03, "minInstancesPerNode": 300}
+# A lighter boosted model shared by explanations, ensembles and model comparison.
+EXPLAIN_TREES = {"maxIter": 100, "maxDepth": 3, "minInstancesPerNode": 20}
 
 
 def propensity_boosted_model(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +187,7 @@ def cross_validated_calibration(spark: SparkSession, root: str) -> DataFrame:
 def _model_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Train and OOT AUC of the logistic and boosted propensity models."""
     rows = []
-    for kind, params, weighted in (("logreg", None, False), ("lgbm", {"maxIter": 100, "maxDepth": 3}, True)):
+    for kind, params, weighted in (("logreg", None, False), ("lgbm", EXPLAIN_TREES, True)):
         model, spec, train, oot = _fit(spark, root, kind, PROPENSITY_LABEL, params, weighted)
         scores = []
         for df in (train, oot):
@@ -257,9 +259,6 @@ def _sample(oot: DataFrame) -> DataFrame:
     return ev.seeded_sample(oot, EXPLAIN_SAMPLE, SEED)
 
 
-EXPLAIN_TREES = {"maxIter": 100, "maxDepth": 3, "minInstancesPerNode": 20}
-
-
 def tree_shap_values(spark: SparkSession, root: str) -> DataFrame:
     """TreeSHAP contributions of the boosted propensity model for up to 500 sampled donors."""
     model, spec, _, oot = _fit(spark, root, "lgbm", PROPENSITY_LABEL, EXPLAIN_TREES, True)
