@@ -6,8 +6,8 @@ snapshot applies exactly the fitted fills, scales and levels:
 * numeric: cast to double, median fill (``Imputer``), z-score
   (``StandardScaler`` with mean and std);
 * categorical: NULL -> 'missing', frequency-ordered ``StringIndexer``
-  (unseen levels kept aside) and ``OneHotEncoder`` whose dropped last slot
-  is the unseen bucket, so an unseen level encodes as all zeros.
+  whose extra last index holds unseen levels, and ``OneHotEncoder`` that
+  drops that last slot, so an unseen level encodes as all zeros.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def preprocessing_stages(spec: FeatureSpec, out: str = "features") -> list:
         stages += [
             StringIndexer(inputCols=[f"c__{n}" for n in spec.categorical], outputCols=idx, handleInvalid="keep",
                           stringOrderType="frequencyDesc"),
-            OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True, handleInvalid="keep"),
+            OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True),
         ]
         vec_inputs += hot
     stages.append(VectorAssembler(inputCols=vec_inputs, outputCol=out))
