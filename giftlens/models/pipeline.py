@@ -91,8 +91,8 @@ def preprocessing_stages(spec: FeatureSpec, out: str = "features") -> list:
 def estimator(kind: str, label: str, n_train: int, params: dict | None = None, weight_col: str | None = None):
     """The estimator for a model name.
 
-    Logistic and ridge L2 strengths are per row (``1 / (C n)`` and ``alpha / n``) like the
-    single-machine originals; the log-link Tweedie model takes ``alpha`` as is, since
+    Logistic and ridge L2 strengths are per row (``1 / (C n)`` and ``alpha / n``), the
+    scikit-learn convention; the log-link Tweedie model takes ``alpha`` as is, since
     heavy-tailed revenue needs a fixed amount of shrinkage to keep IRLS stable.
     """
     p = dict(params or {})
@@ -101,7 +101,7 @@ def estimator(kind: str, label: str, n_train: int, params: dict | None = None, w
     leaf_cap = max(1, n // 20)
     if kind == "logreg":
         c_inv = p.pop("C", 1.0)
-        est = LogisticRegression(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 1000),
+        est = LogisticRegression(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 200),
                                  regParam=1.0 / (c_inv * n), elasticNetParam=0.0, standardization=False,
                                  family="binomial")
     elif kind == "lgbm":
@@ -118,7 +118,7 @@ def estimator(kind: str, label: str, n_train: int, params: dict | None = None, w
     elif kind == "tweedie":
         est = GeneralizedLinearRegression(labelCol=label, featuresCol="features", family="tweedie",
                                           variancePower=p.pop("variancePower", 1.5), linkPower=0.0,
-                                          regParam=p.pop("alpha", 0.1), maxIter=p.pop("maxIter", 100))
+                                          regParam=p.pop("alpha", 0.1), maxIter=p.pop("maxIter", 25))
     else:
         raise ValueError(f"unknown model {kind!r}")
     for name, value in p.items():

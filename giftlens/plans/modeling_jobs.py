@@ -120,7 +120,7 @@ def propensity_logistic_model(spark: SparkSession, root: str) -> DataFrame:
 
 BOOSTED_SETTINGS = {"maxIter": 1000, "maxDepth": 4, "stepSize": 0.03, "minInstancesPerNode": 300}
 # A lighter boosted model shared by explanations, ensembles and model comparison.
-EXPLAIN_TREES = {"maxIter": 100, "maxDepth": 3, "minInstancesPerNode": 20}
+EXPLAIN_TREES = {"maxIter": 60, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 20}
 
 
 def propensity_boosted_model(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +139,7 @@ def ridge_revenue_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boosted_revenue_model(spark: SparkSession, root: str) -> DataFrame:
-    return _oot_predictions(spark, root, "lgbm_regressor", REVENUE_LABEL, {"maxIter": 200})
+    return _oot_predictions(spark, root, "lgbm_regressor", REVENUE_LABEL, {"maxIter": 100, "stepSize": 0.1})
 
 
 def tweedie_revenue_model(spark: SparkSession, root: str) -> DataFrame:

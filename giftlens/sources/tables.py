@@ -110,7 +110,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "big_event_days": BIG_EVENT_DAYS,
 }
 
-# Reference tables whose size is fixed by construction (all US ZIP codes,
+# Dimension tables whose size is fixed by construction (all US ZIP codes,
 # a few campaign days per year); they are the only ones ever broadcast.
 BOUNDED_TABLES = frozenset({"zip_census", "big_event_days"})
 
