@@ -400,6 +400,6 @@ def streaming_share_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_site_day_sessions(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    frame = streams.site_day_sessions_stream(streams.site_stream_source(spark, root, "site_sessions.parquet"),
-                                             t.tracking_users)
-    return _run_stream(spark, root, "site_day_sessions_stream", frame, "complete")
+    frame = streams.site_session_day_stream(streams.site_stream_source(spark, root, "site_sessions.parquet"),
+                                            t.tracking_users)
+    return streams.site_day_sessions(_run_stream(spark, root, "site_session_day_stream", frame, "complete"))

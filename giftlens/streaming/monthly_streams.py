@@ -7,10 +7,10 @@ state bounded by a watermark on arrival time, and keeps its aggregate in
 checkpointed state. A restart with the same checkpoint resumes from the
 last committed batch: no row is lost or counted twice.
 
-Email and share results are written in full after every batch (complete
-output mode) by ``foreachBatch`` overwriting the result table, which makes
-the write idempotent on replay of a batch. Web-session days are appended
-once the watermark on event time passes the end of the day.
+Results are written in full after every batch (complete output mode) by
+``foreachBatch`` overwriting the result table, which makes the write
+idempotent on replay of a batch. The web-session query can instead run in
+append mode, writing each day once the watermark on event time passes it.
 """
 
 from __future__ import annotations
@@ -45,10 +45,13 @@ def _overwrite_sink(path: str):
 def email_monthly_counts_stream(events: DataFrame, donor_accounts: DataFrame) -> DataFrame:
     """Streaming aggregate of distinct sent / opened / clicked emails per donor, type and month."""
     on_time = events.where((c("sent_at") >= F.lit(EMAIL_SINCE)) & ~_late("ingested_at", c("sent_at"), EMAIL_LATE))
-    once = on_time.withWatermark("ingested_at", EMAIL_LATE).dropDuplicatesWithinWatermark(["email_id"])
+    keyed = on_time.withColumn("email_sent_month", local_month_text("sent_at"))
+    # an id counts once per result group
+    once = keyed.withWatermark("ingested_at", EMAIL_LATE).dropDuplicatesWithinWatermark(
+        ["donor_id", "email_type", "email_sent_month", "email_id"])
     known = donor_accounts.select("donor_id").distinct().withColumn("_known", F.lit(True))
     tagged = once.join(known, "donor_id", "left").withColumn("donor_id", F.when(c("_known"), c("donor_id")))
-    return tagged.groupBy("donor_id", "email_type", local_month_text("sent_at").alias("email_sent_month")).agg(
+    return tagged.groupBy("donor_id", "email_type", "email_sent_month").agg(
         F.count("email_id").alias("email_sent_count"),
         F.count(F.when(c("last_opened_at").isNotNull(), 1)).alias("email_open_count"),
         F.count(F.when(c("last_clicked_at").isNotNull(), 1)).alias("email_click_count"),
@@ -58,30 +61,39 @@ def email_monthly_counts_stream(events: DataFrame, donor_accounts: DataFrame) ->
 def share_monthly_counts_stream(events: DataFrame) -> DataFrame:
     """Streaming count of distinct share events per donor and New York month."""
     on_time = events.where(c("event_id").isNotNull() & ~_late("ingested_at", c("event_at"), SHARE_LATE))
-    once = on_time.withWatermark("ingested_at", SHARE_LATE).dropDuplicatesWithinWatermark(["event_id"])
-    return once.groupBy("donor_id", local_month_text("event_at").alias("share_sent_month")).agg(
+    keyed = on_time.withColumn("share_sent_month", local_month_text("event_at"))
+    # an id counts once per result group
+    once = keyed.withWatermark("ingested_at", SHARE_LATE).dropDuplicatesWithinWatermark(
+        ["donor_id", "share_sent_month", "event_id"])
+    return once.groupBy("donor_id", "share_sent_month").agg(
         F.count("event_id").alias("share_event_count"))
 
 
-def site_day_sessions_stream(sessions: DataFrame, tracking_users: DataFrame) -> DataFrame:
-    """Distinct sessions and distinct on-time rows per identified donor and UTC day.
+def site_session_day_stream(sessions: DataFrame, tracking_users: DataFrame) -> DataFrame:
+    """Distinct on-time rows per identified donor, UTC day and session.
 
-    Grouped by a one-day event-time window, so in append mode a day is
-    written once the watermark (latest start time minus three days) passes
-    its end; in complete mode every day is rewritten after each batch.
+    State is one counter per (donor, day, session): a donor with very many
+    sessions spreads over many small state entries instead of one growing
+    set. Grouped by a one-day event-time window, so in append mode a day's
+    rows are written once the watermark (latest start time minus three days)
+    passes its end; in complete mode they are rewritten after each batch.
     """
     users = tracking_users.where(c("donor_id").isNotNull()).select("tracking_user_id", "donor_id")
     rows = sessions.withColumn("start_ts", parse_utc_text("start_time")).where(c("start_ts").isNotNull())
     rows = rows.where(~_late("ingested_at", c("start_ts"), SITE_LATE))
-    once = rows.withWatermark("start_ts", SITE_LATE).dropDuplicatesWithinWatermark(
-        [x for x in SITE_SESSIONS.fieldNames()])
+    once = rows.withWatermark("start_ts", SITE_LATE).dropDuplicatesWithinWatermark(list(SITE_SESSIONS.fieldNames()))
     joined = once.join(users, "tracking_user_id")
-    days = joined.groupBy(F.window("start_ts", "1 day").alias("w"), "donor_id").agg(
-        F.size(F.collect_set("session_id")).cast("bigint").alias("sessions_day"),
-        F.count(F.lit(1)).alias("rows_day"),
-    )
-    return days.select("donor_id", F.to_date(F.convert_timezone(None, F.lit("UTC"), c("w.start"))).alias("activity_date"),
-                       "sessions_day", "rows_day")
+    per_session = joined.groupBy(F.window("start_ts", "1 day").alias("w"), "donor_id", "session_id").agg(
+        F.count(F.lit(1)).alias("rows"))
+    return per_session.select(
+        "donor_id", F.to_date(F.convert_timezone(None, F.lit("UTC"), c("w.start"))).alias("activity_date"),
+        "session_id", "rows")
+
+
+def site_day_sessions(session_days: DataFrame) -> DataFrame:
+    """Per (donor, day): distinct sessions and distinct rows, from the per-session stream output."""
+    return session_days.groupBy("donor_id", "activity_date").agg(
+        F.count(F.lit(1)).alias("sessions_day"), F.sum("rows").cast("bigint").alias("rows_day"))
 
 
 def run_to_sink(query_df: DataFrame, sink_path: str, checkpoint_path: str, mode: str,
