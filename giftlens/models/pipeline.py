@@ -103,7 +103,7 @@ def estimator(kind: str, label: str, n_train: int, params: dict | None = None, w
         c_inv = p.pop("C", 1.0)
         est = LogisticRegression(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 200),
                                  regParam=1.0 / (c_inv * n), elasticNetParam=0.0, standardization=False,
-                                 family="binomial")
+                                 family="binomial", tol=p.pop("tol", 1e-4))
     elif kind == "lgbm":
         est = GBTClassifier(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 1000),
                             maxDepth=p.pop("maxDepth", 4), stepSize=p.pop("stepSize", 0.03),

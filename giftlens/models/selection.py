@@ -84,8 +84,12 @@ def importance_cut(ranked: list[tuple[str, float]], cfg: SelectionConfig) -> lis
 
 
 def run_feature_selection(df: DataFrame, spec: FeatureSpec, label: str, task: str,
-                          cfg: SelectionConfig | None = None) -> SelectionResult:
-    """Correlation (optional) -> tree importance -> low variance, with the count after each stage."""
+                          cfg: SelectionConfig | None = None,
+                          ranked: list[tuple[str, float]] | None = None) -> SelectionResult:
+    """Correlation (optional) -> tree importance -> low variance, with the count after each stage.
+
+    ``ranked`` reuses importances already computed for the same rows and features.
+    """
     cfg = cfg or SelectionConfig()
     spec = drop_empty(df, spec)
     result = SelectionResult(spec, [("initial", len(spec.all))])
@@ -95,7 +99,9 @@ def run_feature_selection(df: DataFrame, spec: FeatureSpec, label: str, task: st
         spec = FeatureSpec(tuple(n for n in spec.numeric if n not in dropped), spec.categorical)
         result.stages.append(("correlation", len(spec.all)))
     if cfg.use_importance and spec.all:
-        ranked = tree_importances(df, spec, label, task, cfg.importance_trees, cfg.importance_depth)
+        names = set(spec.all)
+        ranked = [x for x in ranked if x[0] in names] if ranked is not None else \
+            tree_importances(df, spec, label, task, cfg.importance_trees, cfg.importance_depth)
         result.importances = ranked
         keep = set(importance_cut(ranked, cfg))
         spec = FeatureSpec(tuple(n for n in spec.numeric if n in keep), tuple(n for n in spec.categorical if n in keep))

@@ -148,12 +148,19 @@ def tweedie_revenue_model(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- selection and tuning
 
+def _ranked_importances(spark: SparkSession, root: str, cfg: SelectionConfig) -> list[tuple[str, float]]:
+    key = _key(spark, root, "importances", cfg.importance_trees, cfg.importance_depth)
+    if key not in _MODELS:
+        train, _ = modeling_snapshots(spark, root)
+        _MODELS[key] = tree_importances(train, _spec(train), PROPENSITY_LABEL, "classification",
+                                        cfg.importance_trees, cfg.importance_depth)
+    return _MODELS[key]
+
+
 def tree_importance_selection(spark: SparkSession, root: str) -> DataFrame:
     """Features ranked by a 100-tree depth-3 boosted model; kept = within the selection cut."""
-    train, _ = modeling_snapshots(spark, root)
-    spec = _spec(train)
     cfg = SelectionConfig()
-    ranked = tree_importances(train, spec, PROPENSITY_LABEL, "classification", cfg.importance_trees, cfg.importance_depth)
+    ranked = _ranked_importances(spark, root, cfg)
     kept = set(importance_cut(ranked, cfg))
     rows = [(i + 1, n, v, 1 if n in kept else 0) for i, (n, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double, kept int")
@@ -162,7 +169,9 @@ def tree_importance_selection(spark: SparkSession, root: str) -> DataFrame:
 def feature_selection_stages(spark: SparkSession, root: str) -> DataFrame:
     """Stage-by-stage feature counts (correlation off, importance, variance) and the final list."""
     train, _ = modeling_snapshots(spark, root)
-    result = run_feature_selection(train, split_features(train), PROPENSITY_LABEL, "classification", SelectionConfig())
+    cfg = SelectionConfig()
+    result = run_feature_selection(train, split_features(train), PROPENSITY_LABEL, "classification", cfg,
+                                   ranked=_ranked_importances(spark, root, cfg))
     rows = [(i, stage, n) for i, (stage, n) in enumerate(result.stages)]
     stages = spark.createDataFrame(rows, "step int, stage string, n_features int")
     return stages.withColumn("kept_features", F.when(c("stage") == rows[-1][1], F.lit(result.spec.all)))
