@@ -221,6 +221,10 @@ def train_oot_snapshots(t: Tables, train_as_of: dt.date, oot_as_of: dt.date, eli
     return build_snapshot(t, train_as_of, eligibility_months).unionByName(build_snapshot(t, oot_as_of, eligibility_months))
 
 
-def write_snapshots(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write snapshots partitioned by ``as_of`` so readers prune to one date."""
-    df.write.mode(mode).partitionBy("as_of").parquet(path)
+def write_snapshots(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
+    """Write snapshots partitioned by ``as_of`` so readers prune to one date (Parquet or CSV)."""
+    writer = df.write.mode(mode).partitionBy("as_of")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.parquet(path)

@@ -115,23 +115,28 @@ SCHEMAS: dict[str, T.StructType] = {
 BOUNDED_TABLES = frozenset({"zip_census", "big_event_days"})
 
 
-def table_path(root: str, name: str) -> str:
-    return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    file = f"{name}.{fmt}"
+    return os.path.join(root, file) if "://" not in root else f"{root.rstrip('/')}/{file}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one source table under its declared schema (Parquet, or CSV with a header row)."""
+    reader = spark.read.schema(SCHEMAS[name])
+    if fmt == "csv":
+        return reader.option("header", True).option("mode", "PERMISSIVE").csv(table_path(root, name, "csv"))
+    return reader.parquet(table_path(root, name))
 
 
 class Tables:
     """Lazy accessor for the source tables under one folder: ``Tables(spark, root).gift_records``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.fmt = fmt
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return read_table(self.spark, self.root, name, self.fmt)
         raise AttributeError(name)

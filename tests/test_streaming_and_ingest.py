@@ -68,3 +68,19 @@ def test_late_rule_is_row_wise(spark):
     df = spark.createDataFrame([(ts(1), ts(9)), (ts(1), ts(5))], "sent_at timestamp, ingested_at timestamp")
     kept = df.where(~ms._late("ingested_at", F.col("sent_at"), ms.EMAIL_LATE)).count()
     assert kept == 1
+
+
+def test_csv_tables_read_under_declared_schema(spark, tmp_path):
+    from giftlens.plans import snapshot as sn
+    from giftlens.sources import Tables
+
+    # made-up subscription rows written as CSV, read back with declared types
+    rows = [(1, 7, True, ts(1), None, 3, 25.0, "02139")]
+    spark.createDataFrame(rows, "subscription_id long, donor_id long, is_active boolean, joined_at timestamp, "
+                          "retired_at timestamp, longest_month_streak long, monthly_amount double, donor_zip string") \
+        .coalesce(1).write.option("header", True).csv(str(tmp_path / "subscriptions.csv"))
+    got = Tables(spark, str(tmp_path), fmt="csv").subscriptions
+    assert dict(got.dtypes)["donor_zip"] == "string" and got.first().donor_zip == "02139"
+    snap = spark.createDataFrame([(1, dt.date(2024, 1, 1), 2.0)], "donor_id long, as_of date, x double")
+    sn.write_snapshots(snap, str(tmp_path / "snap"), fmt="csv")
+    assert (tmp_path / "snap" / "as_of=2024-01-01").is_dir()
