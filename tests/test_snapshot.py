@@ -122,3 +122,31 @@ def test_model_feature_columns_exclude_ids_dates_labels(spark):
     expected = {n for n in snap.columns if not n.startswith("label_")} - {"donor_id", "as_of", "first_donation_date", "last_donation_date"}
     assert set(feats) == expected
     assert {n for n, k in feats.items() if k == "categorical"} == {n for n, t in snap.dtypes if t == "string" and n in expected}
+
+
+class _HistoryOnly(Tables):
+    """The sf0.01 tables with every gift on or after the as-of date removed."""
+
+    def __getattr__(self, name):
+        df = super().__getattr__(name)
+        if name == "gift_records":
+            from pyspark.sql import functions as F
+
+            df = df.where(F.col("payment_date") < F.lit(jobs.AS_OF))
+        return df
+
+
+def test_future_gifts_do_not_change_features(spark, snapshot):
+    root, snap = snapshot
+    cut = sn.build_snapshot(_HistoryOnly(spark, root), jobs.AS_OF).toPandas().set_index("donor_id")
+    features = [x for x in snap.columns if not x.startswith("label_")]
+    assert set(cut.index) == set(snap.index)
+    bad = []
+    for col in features:
+        for donor in snap.index:
+            a, b = snap.at[donor, col], cut.at[donor, col]
+            a = None if a is None or (isinstance(a, float) and math.isnan(a)) else (a.item() if hasattr(a, "item") else a)
+            b = None if b is None or (isinstance(b, float) and math.isnan(b)) else (b.item() if hasattr(b, "item") else b)
+            if not _same(a, b):
+                bad.append((col, donor, a, b))
+    assert not bad, bad[:5]
