@@ -8,6 +8,11 @@ import os
 import duckdb
 import pandas as pd
 
+def data_dir(name: str) -> str:
+    """A scale folder (sf0.01, odd, ...) under the folder named by TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 TABLES = [
     "gift_records", "payments", "projects", "donor_accounts", "email_events", "site_sessions",
     "tracking_users", "subscriptions", "recurring_charges", "share_actions", "zip_census", "big_event_days",

@@ -6,8 +6,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
-from frames import compare, duck
+from frames import compare, data_dir, duck
 from giftlens.plans import jobs
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "giftlens", "plans", "sql")

@@ -4,8 +4,7 @@ import math
 
 import pytest
 
-from conftest import data_dir
-from frames import duck
+from frames import data_dir, duck
 from giftlens.models.tasks import grid_profiles, label_task_types
 from giftlens.plans import jobs
 from giftlens.plans import snapshot as sn
