@@ -125,6 +125,12 @@ def lift_at_k(scored: DataFrame, score: str = "score", label: str = "actual", ke
     return out
 
 
+def lift_depth(lift: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """The first rank bucket whose cumulative lift falls below ``threshold`` (one row; NULL if none)."""
+    first = lift.agg(F.min(F.when(c("cum_lift") < threshold, c("bucket"))).alias("first_bucket_below"))
+    return first.select(F.lit(float(threshold)).alias("threshold"), c("first_bucket_below").cast("int"))
+
+
 def regression_metrics(pred: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """RMSE, MAE, R², MAPE (non-zero actuals), mean-baseline RMSE, means and population stds."""
     a, p = c(actual).cast("double"), c(predicted).cast("double")

@@ -118,3 +118,11 @@ def test_approx_quantiles_within_rank_error(scored):
     for p, v in ((0.25, q.q25), (0.5, q.q50), (0.75, q.q75)):
         ranks = [i for i, x in enumerate(values) if x == v]
         assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_lift_depth_is_first_bucket_below_threshold(scored):
+    df, _ = scored
+    table = ev.lift_table(df)
+    rows = sorted(table.collect(), key=lambda r: r.bucket)
+    expect = next((r.bucket for r in rows if r.cum_lift is not None and r.cum_lift < 1.2), None)
+    assert ev.lift_depth(table, 1.2).first().first_bucket_below == expect
