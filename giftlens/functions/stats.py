@@ -1,35 +1,6 @@
-"""Ratios and small statistics used by feature groups."""
+"""Smoothing constants added to ratio denominators by the feature groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-EPS = 1e-6
-EPS9 = 1e-9
-
-
-def ratio(num: Column, den: Column, eps: float = EPS) -> Column:
-    """num / (den + eps); NULL when either side is NULL."""
-    return num / (den + F.lit(eps))
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL."""
-    return F.when(den != 0, num / den)
-
-
-def cv(std: Column, mean: Column, eps: float = EPS9) -> Column:
-    """Coefficient of variation: std / (mean + eps)."""
-    return std / (mean + F.lit(eps))
-
-
-def plogp(count: Column, total: Column, eps: float = EPS9) -> Column:
-    """One term of -sum p ln(p + eps) with p = count / total."""
-    p = count / total
-    return p * F.log(p + F.lit(eps))
-
-
-def d(x) -> Column:
-    """Double literal."""
-    return F.lit(float(x))
+EPS = 1e-6   # shares and velocities: x / (total + EPS)
+EPS9 = 1e-9  # coefficients of variation, entropies and top-entity shares

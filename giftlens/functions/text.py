@@ -28,25 +28,11 @@ def tf_or_word_flag(text: Column | str) -> Column:
     return F.when(t.isin("t", "true"), 1).when(t.isin("f", "false"), 0).cast("int")
 
 
-def bool_flag(c: Column | str) -> Column:
-    """Boolean as 1 / 0, NULL kept."""
-    return _c(c).cast("int")
-
-
 def is_true(c: Column | str) -> Column:
     """NULL-tolerant truth test: NULL counts as false."""
     return F.coalesce(_c(c), F.lit(False))
 
 
-def flag_is_one(c: Column | str) -> Column:
-    """0/1 flag equals 1, NULL counts as 0."""
-    return F.coalesce(_c(c), F.lit(0)) == 1
-
-
 def nonblank(c: Column | str) -> Column:
     c = _c(c)
     return c.isNotNull() & (c != "")
-
-
-def yes_no(cond: Column) -> Column:
-    return F.when(cond, F.lit("Yes")).otherwise(F.lit("No"))

@@ -54,12 +54,6 @@ def local_month_start(ts: Column | str, tz: str = BUSINESS_TZ) -> Column:
     return F.trunc(zone_date(ts, tz), "month")
 
 
-def month_text_to_date(c: Column | str) -> Column:
-    """'YYYY-MM' text to the first day of that month; NULL when unparseable."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(r"^\d{4}-\d{2}$"), F.try_to_date(F.concat(c, F.lit("-01")), F.lit("yyyy-MM-dd")))
-
-
 def parse_utc_text(c: Column | str) -> Column:
     """Parse the two accepted UTC text forms into an instant; anything else gives NULL."""
     c = F.col(c) if isinstance(c, str) else c

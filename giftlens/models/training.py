@@ -7,7 +7,6 @@ the driver. A model that fails is recorded and skipped.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -186,7 +185,3 @@ def cohort_pivot(metrics: DataFrame, task: str) -> DataFrame:
     """Cross-cohort view: one row per (label, model), one column per cohort."""
     value = "oot_roc_auc" if task == "classification" else "oot_r2"
     return metrics.where(c("error").isNull()).groupBy("label", "model").pivot("cohort").agg(F.first(value))
-
-
-def stamp() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -110,11 +110,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "big_event_days": BIG_EVENT_DAYS,
 }
 
-# Dimension tables whose size is fixed by construction (all US ZIP codes,
-# a few campaign days per year); they are the only ones ever broadcast.
-BOUNDED_TABLES = frozenset({"zip_census", "big_event_days"})
-
-
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     file = f"{name}.{fmt}"
     return os.path.join(root, file) if "://" not in root else f"{root.rstrip('/')}/{file}"
