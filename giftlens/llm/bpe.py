@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from giftlens.llm.batches import slices
+
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: The same split for texts of Latin letters, where the standard library's classes agree; it takes half the time.
 LATIN_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 NOT_LATIN = r"[^\t-\r\x20-\x7e\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]"
-#: Text handled at once by a worker, in characters; a longer document is a slice of its own.
-SLICE_CHARS = 4_000_000
+#: Bytes of text (or ids) that a worker handles at once.
+SLICE_BYTES = 4_000_000
 #: Merged words that a worker remembers.
 KNOWN_WORDS = 500_000
 #: Words merged by one query, and the length in bytes from which all equal pairs contract in one step.
@@ -197,19 +199,6 @@ def _codec(name: str, ranks: dict[bytes, int]) -> Codec:
     return _codecs[name]
 
 
-def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows that hold about SLICE_CHARS bytes of the column together."""
-    start, size = 0, 0
-    for i in range(len(batch)):
-        value = batch.column(column)[i]
-        size += value.as_buffer().size if value.is_valid else 0
-        if size >= SLICE_CHARS:
-            yield batch.slice(start, i + 1 - start)
-            start, size = i + 1, 0
-    if start < len(batch):
-        yield batch.slice(start)
-
-
 def _apply(df: DataFrame, ranks_path: str, id_col: str, value_col: str, encode: bool, decode: bool) -> DataFrame:
     ranks = read_ranks(ranks_path)  # tens of thousands of tokens, whatever the size of the corpus
     name = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
@@ -221,12 +210,11 @@ def _apply(df: DataFrame, ranks_path: str, id_col: str, value_col: str, encode:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name, shared.value)
-        for batch in batches:
-            for part in _slices(batch, 1):
-                ids = codec.encode(part.column(1).to_pylist()) if encode else part.column(1).fill_null([])
-                columns = [part.column(0)] + [ids] * encode
-                columns += [pa.array(codec.decode(ids), pa.binary())] if decode else []
-                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
+        for part in slices(batches, 1, SLICE_BYTES):
+            ids = codec.encode(part.column(1).to_pylist()) if encode else part.column(1).fill_null([])
+            columns = [part.column(0)] + [ids] * encode
+            columns += [pa.array(codec.decode(ids), pa.binary())] if decode else []
+            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
 
     return df.select(id_col, value_col).mapInArrow(run, StructType(fields))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftlens.llm import bpe, licenses, lines, mixing, pii, quality
+from giftlens.llm import bpe, jaccard, language, lattice, licenses, lines, mixing, passages, pii, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,31 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document carries, and the licence sentences they were recognised by."""
     return licenses.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them and held out from the rest.
+
+    A document is held out if the CRC-32 of its id leaves 1 when divided by 3.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    model = language.fit(docs.where(~held_out))
+    return language.predict(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates of each document: four-word shingles, similarity of 0.85 or more."""
+    return jaccard.near_duplicates(_table(spark, tables_dir, "documents"), percent=85, width=4)
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document goes because strings of 200 bytes repeat in the corpus, and a hash of the rest."""
+    cut = passages.drop_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and class of each vector: equal labels and a cosine of 0.93 or more."""
+    return lattice.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))

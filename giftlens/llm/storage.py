@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from giftlens.session import checkpoint_dir
 
@@ -14,3 +15,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Ids fall into this many buckets, so a table of buckets is small enough to broadcast at any size of the data.
+_ID_BUCKETS = 1 << 22
+
+
+def possibly_in(docs: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame:
+    """The rows whose ``doc_id`` may be in ``ids`` (or, not ``inside``, the others, which surely are not).
+
+    Spares the texts of most other documents the way through a shuffle before an exact join.
+    """
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(_ID_BUCKETS)).cast("int")
+    buckets = ids.select(bucket.alias("_bucket")).distinct()
+    return docs.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi" if inside else "left_anti")
