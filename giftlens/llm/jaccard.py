@@ -28,6 +28,8 @@ SLICE_BYTES = 2_000_000
 FREQUENT = 2000
 #: Frequent shingles sort behind all others, by the magnitude of their number.
 _HASH_BITS = 57
+#: Size and fingerprints; sets that agree in them are equal.
+_SAME = ["n", "print1", "print2"]
 
 
 def _repeated(width: int):
@@ -80,12 +82,28 @@ def _sets(docs: DataFrame, order, width: int, percent: int, whole: bool) -> Data
         run, f"doc_id {kind}, n long, print1 long, print2 long, shingles array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose sets share enough."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * union).select("a", "b")
+def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose sets share enough.
+
+    The rarest shingles, which the index has, decide most pairs: beyond them a set can share what is left of it at
+    most. Only the texts of the others are read again for their whole sets.
+    """
+
+    def both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        for x in "ab":
+            pairs = pairs.join(sets.select(*[F.col(c).alias(f"{c}_{x}") for c in sets.columns]).withColumnRenamed(f"node_{x}", x), x)
+        return pairs.withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
+
+    rest = F.greatest(F.col("n_a") - F.size("shingles_a"), F.col("n_b") - F.size("shingles_b"))
+    enough = lambda common: (100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))
+    pairs = stored(both(pairs, nodes.select("node", "n", "shingles")).where(enough(F.col("common") + rest)).select("a", "b"), "pairs")
+
+    ids = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    ids = stored(ids.join(nodes.select("node", F.col("first").alias("doc_id"), *_SAME), "node"), "to-read")
+    texts = possibly_in(docs, ids).join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    whole = stored(_sets(texts, None, width, percent, whole=True).join(ids, ["doc_id", *_SAME])
+                   .dropDuplicates(["node"]).select("node", "n", "shingles"), "whole-sets")
+    return stored(both(pairs, whole).where(enough(F.col("common"))).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -105,8 +123,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     sets = stored(_sets(docs, order, width, percent, whole=False), "sets")
 
     # Equal sets are one node.
-    same = ["n", "print1", "print2"]
-    nodes = stored(sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.any_value("shingles").alias("shingles"))
+    nodes = stored(sets.where("n > 0").groupBy(*_SAME).agg(F.min("doc_id").alias("first"), F.any_value("shingles").alias("shingles"))
                    .withColumn("node", F.monotonically_increasing_id()), "nodes")
     index = nodes.select("node", "n", F.posexplode("shingles").alias("at", "shingle"))
     rare = F.col("shingle") < (1 << _HASH_BITS)
@@ -119,20 +136,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
            .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
     led = stored(led.select(F.col("leader").alias("a"), F.col("node").alias("b")), "led")
 
-    ids = stored(lists.select("node").distinct()
-                 .join(nodes.select("node", F.col("first").alias("doc_id"), *same), "node"), "listed")
-    texts = possibly_in(docs, ids).join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    whole = stored(_sets(texts, None, width, percent, whole=True).join(ids, ["doc_id", *same])
-                   .groupBy("node").agg(F.any_value("shingles").alias("shingles")), "whole-sets")
-    links = stored(_similar(led, whole, percent), "links")
+    links = _similar(led, nodes, docs, width, percent)
     classes = connected_components(links)
-
-    links = links.union(_similar(_between_classes(lists, classes, percent), whole, percent))
+    links = links.union(_similar(_between_classes(lists, classes, percent), nodes, docs, width, percent))
     classes = connected_components(links)
     named = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = stored(named.join(smallest, "component").select(*same, "component_id"), "classes")
-    return sets.drop("shingles").join(named, same, "left").select(
+    named = stored(named.join(smallest, "component").select(*_SAME, "component_id"), "classes")
+    return sets.drop("shingles").join(named, _SAME, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
