@@ -94,9 +94,12 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, pe
             pairs = pairs.join(sets.select(*[F.col(c).alias(f"{c}_{x}") for c in sets.columns]).withColumnRenamed(f"node_{x}", x), x)
         return pairs.withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
 
-    rest = F.greatest(F.col("n_a") - F.size("shingles_a"), F.col("n_b") - F.size("shingles_b"))
+    # Shingles up to the smaller of both last ones are all in view; what may follow is the rest of that set.
+    rest = F.when(F.element_at("shingles_a", -1) <= F.element_at("shingles_b", -1), F.col("n_a") - F.size("shingles_a")).otherwise(
+        F.col("n_b") - F.size("shingles_b"))
+    sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     enough = lambda common: (100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))
-    pairs = stored(both(pairs, nodes.select("node", "n", "shingles")).where(enough(F.col("common") + rest)).select("a", "b"), "pairs")
+    pairs = stored(both(pairs, nodes.select("node", "n", "shingles")).where(sized & enough(F.col("common") + rest)).select("a", "b"), "pairs")
 
     ids = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = stored(ids.join(nodes.select("node", F.col("first").alias("doc_id"), *_SAME), "node"), "to-read")
