@@ -99,7 +99,8 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, pe
         F.col("n_b") - F.size("shingles_b"))
     sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     enough = lambda common: (100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))
-    pairs = stored(both(pairs, nodes.select("node", "n", "shingles")).where(sized & enough(F.col("common") + rest)).select("a", "b"), "pairs")
+    near = possibly_in(nodes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")), "node")
+    pairs = stored(both(pairs, near.select("node", "n", "shingles")).where(sized & enough(F.col("common") + rest)).select("a", "b"), "pairs")
 
     ids = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = stored(ids.join(nodes.select("node", F.col("first").alias("doc_id"), *_SAME), "node"), "to-read")
@@ -134,10 +135,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     lists = stored(index.where(rare).withColumn("alone", alone).where("not alone").drop("alone").union(index.where(~rare)), "lists")
 
     # One comparison a set, with the set that leads most of its lists.
-    leaders = stored(lists.groupBy("shingle").agg(F.min_by("node", F.struct(F.col("at") / F.col("n"), "node")).alias("leader")), "leaders")
-    led = (lists.join(leaders, "shingle").where("node <> leader").groupBy("node", "leader").count()
-           .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
-    led = stored(led.select(F.col("leader").alias("a"), F.col("node").alias("b")), "led")
+    leaders = stored(lists.groupBy("shingle").agg(F.min(F.struct(F.col("at") / F.col("n"), "node", "n", "at")).alias("lead"))
+                     .select("shingle", F.col("lead.node").alias("leader"), F.col("lead.n").alias("n_lead"),
+                             (F.col("lead.n") - F.col("lead.at")).alias("left_lead")), "leaders")
+    likely = (100 + percent) * F.least("left_lead", F.col("n") - F.col("at")) >= percent * (F.col("n") + F.col("n_lead"))
+    led = stored(lists.join(leaders, "shingle").where((F.col("node") != F.col("leader")) & likely)
+                 .groupBy("node", "leader").count().groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+                 .select(F.col("leader").alias("a"), F.col("node").alias("b")), "led")
 
     links = _similar(led, nodes, docs, width, percent)
     classes = connected_components(links)
@@ -164,10 +168,11 @@ def _between_classes(lists: DataFrame, classes: DataFrame, percent: int) -> Data
                      F.col("n").alias("n_a"), share.alias("left_a"), F.col("component").alias("in_a")))
     large = left.select("shingle", block.alias("block"), F.col("node").alias("b"), F.col("n").alias("n_b"),
                         share.alias("left_b"), F.col("component").alias("in_b"))
-    return (
+    return stored(
         small.join(large, ["shingle", "block"])
         .where("in_a <> in_b and (n_a < n_b or n_a = n_b and a < b)")
         .where(100 * F.col("n_a") >= percent * F.col("n_b"))
         .where((100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b")))
-        .select("a", "b").distinct()
+        .select("a", "b").distinct(),
+        "candidates",
     )

@@ -21,11 +21,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 _ID_BUCKETS = 1 << 22
 
 
-def possibly_in(docs: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame:
-    """The rows whose ``doc_id`` may be in ``ids`` (or, not ``inside``, the others, which surely are not).
+def possibly_in(rows: DataFrame, ids: DataFrame, column: str = "doc_id", inside: bool = True) -> DataFrame:
+    """The rows whose ``column`` may be in ``ids`` (or, not ``inside``, the others, which surely are not).
 
-    Spares the texts of most other documents the way through a shuffle before an exact join.
+    Spares most other rows, with long texts or lists, the way through a shuffle before an exact join.
     """
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(_ID_BUCKETS)).cast("int")
+    bucket = F.pmod(F.xxhash64(column), F.lit(_ID_BUCKETS)).cast("int")
     buckets = ids.select(bucket.alias("_bucket")).distinct()
-    return docs.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi" if inside else "left_anti")
+    return rows.join(F.broadcast(buckets), bucket == F.col("_bucket"), "left_semi" if inside else "left_anti")
