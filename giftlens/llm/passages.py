@@ -138,7 +138,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, sequence: int = 6
     same = ["doc_id", "text_hash"]
     null_safe = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.text_hash") == F.col(f"{b}.text_hash"))
     texts = possibly_in(docs, edges).alias("t").join(edges.alias("e"), null_safe("t", "e"))
-    windows = stored(texts.select("text", "at").mapInArrow(_windows(length), "window long, kind long, n int, start int"), "windows")
+    # Computed once to count them and once to place them, which is cheaper than to keep them.
+    windows = texts.select("text", "at").mapInArrow(_windows(length), "window long, kind long, n int, start int")
     twice = stored(windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window"), "repeated-windows")
     single = kinds.where("n = 1").select("kind", "place.doc_id", "place.text_hash")
     parts = windows.where("n = 1").join(twice, "window").join(single, "kind").select(*same, F.col("start").alias("low"), F.col("start").alias("high"))
