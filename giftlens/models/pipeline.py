@@ -88,37 +88,37 @@ def preprocessing_stages(spec: FeatureSpec, out: str = "features") -> list:
     return stages
 
 
-def estimator(kind: str, label: str, n_train: int, params: dict | None = None, weight_col: str | None = None):
+def estimator(kind: str, label: str, n_train: int, params: dict | None = None, weight_col: str | None = None,
+              label_std: float = 1.0):
     """The estimator for a model name.
 
     Logistic and ridge L2 strengths are per row (``1 / (C n)`` and ``alpha / n``), the
-    scikit-learn convention; the log-link Tweedie model takes ``alpha`` as is, since
+    scikit-learn convention. MLlib divides ridge's strength by the label's standard deviation, so
+    that is multiplied in (see ``label_spread``). The log-link Tweedie model takes ``alpha`` as is, since
     heavy-tailed revenue needs a fixed amount of shrinkage to keep IRLS stable.
     """
     p = dict(params or {})
     n = max(n_train, 1)
-    # minimum rows per leaf is capped at 5% of the training rows, so a small cohort can still split
-    leaf_cap = max(1, n // 20)
     if kind == "logreg":
         c_inv = p.pop("C", 1.0)
-        est = LogisticRegression(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 200),
+        est = LogisticRegression(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 1000),
                                  regParam=1.0 / (c_inv * n), elasticNetParam=0.0, standardization=False,
                                  family="binomial", tol=p.pop("tol", 1e-4))
     elif kind == "lgbm":
         est = GBTClassifier(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 1000),
                             maxDepth=p.pop("maxDepth", 4), stepSize=p.pop("stepSize", 0.03),
-                            minInstancesPerNode=min(p.pop("minInstancesPerNode", 300), leaf_cap), seed=42)
+                            minInstancesPerNode=p.pop("minInstancesPerNode", 20), seed=42)
     elif kind == "ridge":
-        est = LinearRegression(labelCol=label, featuresCol="features", regParam=p.pop("alpha", 1.0) / n,
+        est = LinearRegression(labelCol=label, featuresCol="features", regParam=p.pop("alpha", 1.0) * label_std / n,
                                elasticNetParam=0.0, standardization=False)
     elif kind == "lgbm_regressor":
         est = GBTRegressor(labelCol=label, featuresCol="features", maxIter=p.pop("maxIter", 300),
                            maxDepth=p.pop("maxDepth", 4), stepSize=p.pop("stepSize", 0.03),
-                           minInstancesPerNode=min(p.pop("minInstancesPerNode", 20), leaf_cap), seed=42)
+                           minInstancesPerNode=p.pop("minInstancesPerNode", 20), seed=42)
     elif kind == "tweedie":
         est = GeneralizedLinearRegression(labelCol=label, featuresCol="features", family="tweedie",
                                           variancePower=p.pop("variancePower", 1.5), linkPower=0.0,
-                                          regParam=p.pop("alpha", 0.1), maxIter=p.pop("maxIter", 25))
+                                          regParam=p.pop("alpha", 0.1), maxIter=p.pop("maxIter", 100))
     else:
         raise ValueError(f"unknown model {kind!r}")
     for name, value in p.items():
@@ -129,8 +129,14 @@ def estimator(kind: str, label: str, n_train: int, params: dict | None = None, w
 
 
 def build_model_pipeline(kind: str, spec: FeatureSpec, label: str, n_train: int, params: dict | None = None,
-                         weight_col: str | None = None) -> Pipeline:
-    return Pipeline(stages=preprocessing_stages(spec) + [estimator(kind, label, n_train, params, weight_col)])
+                         weight_col: str | None = None, label_std: float = 1.0) -> Pipeline:
+    return Pipeline(stages=preprocessing_stages(spec) + [
+        estimator(kind, label, n_train, params, weight_col, label_std)])
+
+
+def label_spread(kind: str, data: DataFrame, label: str) -> float:
+    """The label's standard deviation where the model's penalty needs it, else 1."""
+    return (data.agg(F.stddev_pop(label)).first()[0] or 1.0) if kind == "ridge" else 1.0
 
 
 def balanced_weights(df: DataFrame, label: str, out: str = "class_weight") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftlens.models import tuning
-from giftlens.models.pipeline import FeatureSpec, balanced_weights, build_model_pipeline, score, split_features
+from giftlens.models.pipeline import FeatureSpec, balanced_weights, build_model_pipeline, label_spread, score, split_features
 from giftlens.models.selection import SelectionConfig, run_feature_selection
 from giftlens.operators import cohorts as co
 from giftlens.operators import evaluation as ev
@@ -84,7 +84,8 @@ def fit_one(train: DataFrame, oot: DataFrame, spec: FeatureSpec, label: str, kin
         params.update(search.best_params)
         model = search.model
     else:
-        model = build_model_pipeline(kind, spec, label, data.count(), params, weight_col).fit(
+        model = build_model_pipeline(kind, spec, label, data.count(), params, weight_col,
+                                     label_spread(kind, data, label)).fit(
             data.withColumn(label, c(label).cast("double")))
     calibrator = None
     if task == "classification" and cfg.calibrate:

@@ -16,7 +16,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftlens.models.pipeline import FeatureSpec, build_model_pipeline, score
+from giftlens.models.pipeline import FeatureSpec, build_model_pipeline, label_spread, score
 from giftlens.models.tasks import RARE_PREVALENCE, SMALL_COHORT, SPARSE_NONZERO
 
 c = F.col
@@ -83,7 +83,8 @@ def run_cv_grid_search(train: DataFrame, spec: FeatureSpec, label: str, kind: st
                        weight_col: str | None = None, parallelism: int = 4) -> SearchResult:
     """Five-fold CV (seeded hash folds) over the grid; AUC or -MSE; the best is refit on all rows."""
     n = train.count()
-    pipe: Pipeline = build_model_pipeline(kind, spec, label, n, weight_col=weight_col)
+    pipe: Pipeline = build_model_pipeline(kind, spec, label, n, weight_col=weight_col,
+                                          label_std=label_spread(kind, train, label))
     est = pipe.getStages()[-1]
     grid = grid if grid is not None else adaptive_grid(kind, data_profile(train, label, task)[0])
     combos = [dict(zip(grid, v)) for v in itertools.product(*grid.values())] if grid else [{}]
@@ -147,7 +148,8 @@ def calibrate_model(train: DataFrame, spec: FeatureSpec, label: str, kind: str,
     """Fit on the training rows outside one fold and calibrate on that held-out fold."""
     data = fold_column(train).withColumn(label, c(label).cast("double"))
     fit_rows, cal_rows = data.where(c("fold") != holdout_fold), data.where(c("fold") == holdout_fold)
-    model = build_model_pipeline(kind, spec, label, fit_rows.count(), params, weight_col).fit(fit_rows)
+    model = build_model_pipeline(kind, spec, label, fit_rows.count(), params, weight_col,
+                                 label_spread(kind, fit_rows, label)).fit(fit_rows)
     cal = fit_calibrator(score(model, cal_rows, "classification"), label, method)
     return model, cal
 
@@ -160,7 +162,8 @@ def cross_validated_calibration(train: DataFrame, apply_to: DataFrame, spec: Fea
     cols = []
     for k in range(folds):
         fit_rows, cal_rows = data.where(c("fold") != k), data.where(c("fold") == k)
-        model = build_model_pipeline(kind, spec, label, fit_rows.count(), params, weight_col).fit(fit_rows)
+        model = build_model_pipeline(kind, spec, label, fit_rows.count(), params, weight_col,
+                                 label_spread(kind, fit_rows, label)).fit(fit_rows)
         cal = fit_calibrator(score(model, cal_rows, "classification"), label)
         scored = score(model, out, "classification", f"_raw{k}")
         scored = cal.apply(scored, f"_raw{k}", f"_cal{k}")

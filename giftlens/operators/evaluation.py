@@ -125,10 +125,16 @@ def lift_at_k(scored: DataFrame, score: str = "score", label: str = "actual", ke
     return out
 
 
-def lift_depth(lift: DataFrame, threshold: float = 2.0) -> DataFrame:
-    """The first rank bucket whose cumulative lift falls below ``threshold`` (one row; NULL if none)."""
-    first = lift.agg(F.min(F.when(c("cum_lift") < threshold, c("bucket"))).alias("first_bucket_below"))
-    return first.select(F.lit(float(threshold)).alias("threshold"), c("first_bucket_below").cast("int"))
+def lift_depth(lift: DataFrame, threshold: float = 2.0, buckets: int = 20) -> DataFrame:
+    """The first bucket of a lift table whose cumulative lift is below ``threshold``: how deep to contact.
+
+    One row: the bucket, its depth in percent of the ranked donors, and its ``cum_n`` and ``cum_lift``; all NULL if
+    no bucket is below or lift is undefined.
+    """
+    below = lift.where(c("cum_lift") < threshold)
+    first = below.agg(F.min(F.struct("bucket", "cum_n", "cum_lift")).alias("first"))
+    return first.select(c("first.bucket").cast("int").alias("bucket"), (100.0 * c("first.bucket") / buckets).alias("top_pct"),
+                        "first.cum_n", "first.cum_lift")
 
 
 def regression_metrics(pred: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:

@@ -313,7 +313,6 @@ def gift_extract(payments: DataFrame, donor_accounts: DataFrame, projects: DataF
         F.when(F.coalesce(status == MAJOR_DONOR_STATUS, F.lit(False)), 1).otherwise(0).alias("major_gift_donor"),
         F.substring(c("donor_zip"), 1, 5).alias("donor_zip"),
     )
-    monthly = subscriptions.select("donor_id").distinct().withColumn("_sub", F.lit(1))
     zips = F.broadcast(zip_census.select("zip5", "centroid_lat", "centroid_lon"))
     big_days = F.broadcast(big_event_days.where(is_true("is_big_event")).select(c("event_date").alias("payment_date")).distinct()
                            .withColumn("_big", F.lit(1)))
@@ -328,7 +327,6 @@ def gift_extract(payments: DataFrame, donor_accounts: DataFrame, projects: DataF
     g = (
         p.withColumn("payment_date", local_date("received_at"))
         .join(accounts, "donor_id", "left")
-        .join(monthly, "donor_id", "left")
         .join(proj, "project_id", "left")
         .join(big_days, "payment_date", "left")
     )
@@ -340,7 +338,7 @@ def gift_extract(payments: DataFrame, donor_accounts: DataFrame, projects: DataF
         "donor_id", "payment_date",
         F.coalesce(c("_big"), F.lit(0)).alias("payment_on_big_event"),
         "subscribed_to_marketing_emails", "is_teacher_referred", "is_teacher",
-        F.when((c("_has_recurring") == 1) | (c("_sub") == 1), 1).otherwise(0).alias("is_monthly_donor"),
+        F.coalesce(c("_has_recurring"), F.lit(0)).alias("is_monthly_donor"),
         "major_gift_donor",
         F.when(c("received_check_type").isin(DAF_CHECK_TYPES), 1).otherwise(0).alias("daf_payment"),
         "teacher_id", "school_id", "school_zip",

@@ -379,6 +379,11 @@ def typed_session_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_sessions(spark, table_path(root, "site_sessions"), _scratch(spark, root, "session_ingest"))
 
 
+def _stream_path(root: str, name: str) -> str:
+    """The table's path as a pattern, which a file stream takes for a single file and for a folder of them."""
+    return table_path(root, name) + "*"
+
+
 def _run_stream(spark: SparkSession, root: str, name: str, frame: DataFrame, mode: str) -> DataFrame:
     base = _scratch(spark, root, name + "_" + uuid.uuid4().hex[:8])
     q = streams.run_to_sink(frame, f"{base}/result", f"{base}/checkpoint", mode)
@@ -388,18 +393,18 @@ def _run_stream(spark: SparkSession, root: str, name: str, frame: DataFrame, mod
 
 def streaming_email_monthly(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    frame = streams.email_monthly_counts_stream(streams.email_stream_source(spark, root, "email_events.parquet"),
+    frame = streams.email_monthly_counts_stream(streams.email_stream_source(spark, _stream_path(root, "email_events")),
                                                 t.donor_accounts)
     return _run_stream(spark, root, "email_monthly_stream", frame, "complete")
 
 
 def streaming_share_monthly(spark: SparkSession, root: str) -> DataFrame:
-    frame = streams.share_monthly_counts_stream(streams.share_stream_source(spark, root, "share_actions.parquet"))
+    frame = streams.share_monthly_counts_stream(streams.share_stream_source(spark, _stream_path(root, "share_actions")))
     return _run_stream(spark, root, "share_monthly_stream", frame, "complete")
 
 
 def streaming_site_day_sessions(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    frame = streams.site_session_day_stream(streams.site_stream_source(spark, root, "site_sessions.parquet"),
+    frame = streams.site_session_day_stream(streams.site_stream_source(spark, _stream_path(root, "site_sessions")),
                                             t.tracking_users)
     return streams.site_day_sessions(_run_stream(spark, root, "site_session_day_stream", frame, "complete"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from giftlens.models import ensemble as ens
 from giftlens.models import explain as xp
 from giftlens.models import tuning
-from giftlens.models.pipeline import FeatureSpec, balanced_weights, build_model_pipeline, feature_names, score, split_features
+from giftlens.models.pipeline import FeatureSpec, balanced_weights, build_model_pipeline, feature_names, label_spread, score, split_features
 from giftlens.models.selection import SelectionConfig, drop_empty, importance_cut, run_feature_selection, tree_importances
 from giftlens.models.training import (
     TrainConfig,
@@ -81,7 +81,7 @@ def _fit(spark: SparkSession, root: str, kind: str, label: str, params: dict | N
         spec = _spec(train)
         data, wcol = (balanced_weights(train, label), "class_weight") if weighted else (train, None)
         data = data.withColumn(label, c(label).cast("double"))
-        model = build_model_pipeline(kind, spec, label, data.count(), params, wcol).fit(data)
+        model = build_model_pipeline(kind, spec, label, data.count(), params, wcol, label_spread(kind, data, label)).fit(data)
         _MODELS[key] = (model, spec, train, oot)
     return _MODELS[key]
 
@@ -118,7 +118,7 @@ def propensity_logistic_model(spark: SparkSession, root: str) -> DataFrame:
     return _oot_predictions(spark, root, "logreg", PROPENSITY_LABEL)
 
 
-BOOSTED_SETTINGS = {"maxIter": 1000, "maxDepth": 4, "stepSize": 0.03, "minInstancesPerNode": 300}
+BOOSTED_SETTINGS = {"maxIter": 1000, "maxDepth": 4, "stepSize": 0.03, "minInstancesPerNode": 20}
 # A lighter boosted model shared by explanations, ensembles and model comparison.
 EXPLAIN_TREES = {"maxIter": 60, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 20}
 
@@ -269,12 +269,12 @@ def _sample(oot: DataFrame) -> DataFrame:
 
 
 def tree_shap_values(spark: SparkSession, root: str) -> DataFrame:
-    """TreeSHAP contributions of the boosted propensity model for up to 500 sampled donors."""
+    """TreeSHAP contributions of the boosted propensity model for every out-of-time donor."""
     model, spec, _, oot = _fit(spark, root, "lgbm", PROPENSITY_LABEL, EXPLAIN_TREES, True)
     path = _model_dir(spark, root, "explain_trees")
     model.stages[-1].write().overwrite().save(path)
     trees = xp.load_trees(spark, path)
-    assembled = PipelineModel(stages=model.stages[:-1]).transform(_sample(oot))
+    assembled = PipelineModel(stages=model.stages[:-1]).transform(oot)
     return xp.tree_shap_values(assembled, trees, feature_names(model, spec))
 
 

@@ -36,14 +36,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The cluster's setting always wins. Only when neither the setting nor the
-    context has one (local runs and tests) is a fresh private folder
-    created for this application.
+    context has one is a fresh private folder created, and only in local mode;
+    on a cluster this raises an error, as executors don't share a local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="giftlens-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -125,4 +125,4 @@ def test_lift_depth_is_first_bucket_below_threshold(scored):
     table = ev.lift_table(df)
     rows = sorted(table.collect(), key=lambda r: r.bucket)
     expect = next((r.bucket for r in rows if r.cum_lift is not None and r.cum_lift < 1.2), None)
-    assert ev.lift_depth(table, 1.2).first().first_bucket_below == expect
+    assert ev.lift_depth(table, 1.2).first().bucket == expect

@@ -103,3 +103,20 @@ def test_label_task_types(spark):
     df = spark.createDataFrame([(0, 0.5, 3), (1, 1.5, 2), (1, None, 1)], "a int, b double, c int")
     got = {r.label: r.task_type for r in label_task_types(df, ["a", "b", "c"]).collect()}
     assert got == {"a": "classification", "b": "regression", "c": "classification"}
+
+
+def test_ridge_equals_the_closed_form(spark):
+    """The penalty is alpha times the squared coefficients, whatever the label's scale."""
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+
+    from giftlens.models.pipeline import estimator, label_spread
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(80, 3))
+    y = x @ [30.0, -20.0, 5.0] + rng.normal(size=80) * 10 + 7
+    data = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], ["features", "y"])
+    fitted = estimator("ridge", "y", 80, {"alpha": 25.0}, label_std=label_spread("ridge", data, "y")).fit(data)
+    centred = x - x.mean(axis=0)
+    expect = np.linalg.solve(centred.T @ centred + 25 * np.eye(3), centred.T @ (y - y.mean()))
+    assert np.allclose(fitted.coefficients.toArray(), expect, rtol=1e-4)

@@ -84,3 +84,10 @@ def test_csv_tables_read_under_declared_schema(spark, tmp_path):
     snap = spark.createDataFrame([(1, dt.date(2024, 1, 1), 2.0)], "donor_id long, as_of date, x double")
     sn.write_snapshots(snap, str(tmp_path / "snap"), fmt="csv")
     assert (tmp_path / "snap" / "as_of=2024-01-01").is_dir()
+
+
+def test_streaming_jobs_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    from giftlens.plans import jobs
+
+    spark.read.parquet(f"{sf001}/share_actions.parquet").repartition(3).write.parquet(f"{tmp_path}/share_actions.parquet")
+    assert jobs.streaming_share_monthly(spark, str(tmp_path)).count() == jobs.streaming_share_monthly(spark, sf001).count() > 0
