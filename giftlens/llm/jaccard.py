@@ -25,7 +25,9 @@ from giftlens.llm.storage import possibly_in, stored
 
 SLICE_BYTES = 2_000_000
 #: A shingle is frequent from one document in so many, so there are at most so many times a set's mean size.
-FREQUENT = 2000
+FREQUENT = 16000
+#: Shingles are counted in runs of so many.
+RUN = 4_000_000
 #: Frequent shingles sort behind all others, by the magnitude of their number.
 _HASH_BITS = 57
 #: Size and fingerprints; sets that agree in them are equal.
@@ -33,13 +35,23 @@ _SAME = ["n", "print1", "print2"]
 
 
 def _repeated(width: int):
-    """Shingles that several documents of a slice share; the others are not frequent."""
+    """Shingles that several documents of a run share; the others are not frequent."""
+
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], names=["shingle", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, size = [], 0
         for part in slices(batches, 0, SLICE_BYTES):
-            found, n = np.unique(np.concatenate(shingle_sets(part.column(0).to_pylist(), width)), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], names=["shingle", "n"])
+            sets.append(np.concatenate(shingle_sets(part.column(0).to_pylist(), width)))
+            size += len(sets[-1])
+            if size >= RUN:
+                yield counted(sets)
+                sets, size = [], 0
+        if sets:
+            yield counted(sets)
 
     return run
 
