@@ -28,6 +28,12 @@ def tf_or_word_flag(text: Column | str) -> Column:
     return F.when(t.isin("t", "true"), 1).when(t.isin("f", "false"), 0).cast("int")
 
 
+def finite_number(text: Column | str) -> Column:
+    """Trimmed text as a number; text that is none, NaN and infinity are NULL."""
+    x = F.trim(_c(text)).try_cast("double")
+    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+
+
 def is_true(c: Column | str) -> Column:
     """NULL-tolerant truth test: NULL counts as false."""
     return F.coalesce(_c(c), F.lit(False))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftlens.functions.stats import EPS
+from giftlens.functions.text import finite_number
 from giftlens.functions.timecols import lit_date, local_month_start, parse_utc_text, utc_date, whole_months_between
 from giftlens.operators.aggregation import Group, run_groups
 
@@ -165,8 +166,7 @@ def site_activity_group(as_of: dt.date) -> Group:
     t = lit_date(as_of)
     inw = _site_window(as_of)
     cart = _contains("landing_page", CART_PAGE)
-    duration = F.trim(c("duration_in_minutes")).try_cast("double")
-    duration = F.when(F.isnan(duration) | duration.isNull(), F.lit(0.0)).otherwise(duration)
+    duration = F.coalesce(finite_number("duration_in_minutes"), F.lit(0.0))
     campaign = c("utm_campaign").isNotNull() & (c("utm_campaign") != "")
     days = c("sa_days")
     return Group(

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from giftlens.functions.text import is_true, nonblank, zip5
+from giftlens.functions.text import finite_number, is_true, nonblank, zip5
 from giftlens.functions.timecols import lit_date, local_date, local_month_text, parse_utc_text, utc_date
 from giftlens.operators.donor_profile import project_scope
 
@@ -233,11 +233,6 @@ def site_day_location(site_sessions: DataFrame, tracking_users: DataFrame) -> Da
         _latest_nonblank("region").alias("region"), _latest_nonblank("city").alias("city"))
 
 
-def _minutes(col: str) -> Column:
-    x = F.trim(c(col)).try_cast("double")
-    return F.when(~F.isnan(x), x)
-
-
 def site_daily(site_sessions: DataFrame, tracking_users: DataFrame, since: dt.date = SITE_SINCE) -> DataFrame:
     """Daily web activity per identified donor and New York day from ``since``.
 
@@ -261,8 +256,8 @@ def site_daily(site_sessions: DataFrame, tracking_users: DataFrame, since: dt.da
         _latest_nonblank("region").alias("region"),
         _latest_nonblank("city").alias("city"),
         F.count_distinct("session_id").alias("sessions_day"),
-        F.sum(F.coalesce(_minutes("duration_in_minutes"), F.lit(0.0))).alias("duration_sum_min"),
-        F.sum(F.coalesce(_minutes("time_to_checkout_in_minutes"), F.lit(0.0))).alias("time_to_checkout_sum_min"),
+        F.sum(F.coalesce(finite_number("duration_in_minutes"), F.lit(0.0))).alias("duration_sum_min"),
+        F.sum(F.coalesce(finite_number("time_to_checkout_in_minutes"), F.lit(0.0))).alias("time_to_checkout_sum_min"),
         F.count(F.when(page.contains("/project/"), 1)).alias("project_page_visits_day"),
         F.count(F.when(page.contains("/classroom/"), 1)).alias("teacher_page_visits_day"),
         F.count(F.when(page.contains("/donors/search.html"), 1)).alias("search_visits_day"),
