@@ -8,6 +8,7 @@ the driver. A model that fails is recorded and skipped.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -50,6 +51,7 @@ class FittedModel:
     params: dict
     train_pred: DataFrame
     oot_pred: DataFrame
+    calibrator: tuning.Calibrator | None = None
     path: str | None = None
 
 
@@ -92,7 +94,8 @@ def fit_one(train: DataFrame, oot: DataFrame, spec: FeatureSpec, label: str, kin
         model, calibrator = tuning.calibrate_model(data, spec, label, kind, params, cfg.calibration_method,
                                                    weight_col=weight_col)
     return FittedModel(cohort, label, kind, task, spec, model, params,
-                       predictions(model, train, label, task, calibrator), predictions(model, oot, label, task, calibrator))
+                       predictions(model, train, label, task, calibrator), predictions(model, oot, label, task, calibrator),
+                       calibrator)
 
 
 def train_single_cohort_model(train: DataFrame, oot: DataFrame, label: str, task: str, cfg: TrainConfig,
@@ -112,8 +115,10 @@ def train_single_cohort_model(train: DataFrame, oot: DataFrame, label: str, task
         rows.append({"cohort": cohort, "label": label, "model": kind, "task": task, "n_features": len(spec.all),
                      "train_score": tr[key], "oot_score": oo[key], **{f"oot_{k}": v for k, v in oo.items()}, "error": None})
         if cfg.save_dir:
-            fm.path = os.path.join(cfg.save_dir, cohort, label, kind)
-            fm.model.write().overwrite().save(fm.path)
+            fm.path = os.path.join(cfg.save_dir, cohort, label, kind, uuid.uuid4().hex)
+            fm.model.save(f"{fm.path}/model")
+            if fm.calibrator:
+                fm.calibrator.save(f"{fm.path}/calibrator")
         fitted.append(fm)
     return fitted, rows
 
@@ -159,14 +164,18 @@ def write_predictions(fitted: Sequence[FittedModel], path: str) -> None:
     out.write.mode("overwrite").partitionBy("label", "cohort", "model", "split").parquet(path)
 
 
-def batch_score(spark: SparkSession, model_path: str, features_path: str, snapshot: DataFrame, task: str) -> DataFrame:
-    """Score a snapshot with a saved model and its saved feature list: one score per donor."""
+def batch_score(spark: SparkSession, model_path: str, features_path: str, snapshot: DataFrame, task: str,
+                calibrator_path: str | None = None) -> DataFrame:
+    """Score a snapshot with a saved model, its feature list and, if given, its calibrator: one score per donor."""
     model = PipelineModel.load(model_path)
     names = [r["feature"] for r in spark.read.parquet(features_path).collect()]
     missing = [n for n in names if n not in snapshot.columns]
     if missing:
         raise ValueError(f"snapshot lacks model features: {missing[:5]}")
-    return score(model, snapshot, task).select("donor_id", c("predicted").alias("score"))
+    scored = score(model, snapshot, task)
+    if calibrator_path:
+        scored = tuning.load_calibrator(calibrator_path).apply(scored, "predicted", "_cal").withColumn("predicted", c("_cal"))
+    return scored.select("donor_id", c("predicted").alias("score"))
 
 
 def save_feature_list(spark: SparkSession, spec: FeatureSpec, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,6 +130,15 @@ class Calibrator:
             .setRawPredictionCol("_cal_raw").transform(x)
         return y.withColumn(out, vector_to_array(c("_cal_p"))[1]).drop("_logit", "_cal_x", "_cal_p", "_cal_pred", "_cal_raw")
 
+    def save(self, path: str) -> None:
+        PipelineModel([self.model]).save(path)
+
+
+def load_calibrator(path: str) -> Calibrator:
+    """A calibrator written by :meth:`Calibrator.save`."""
+    model = PipelineModel.load(path).stages[0]
+    return Calibrator("isotonic" if isinstance(model, IsotonicRegressionModel) else "sigmoid", model)
+
 
 def fit_calibrator(scored: DataFrame, label: str, method: str = "isotonic", score_col: str = "predicted") -> Calibrator:
     """Isotonic (default) or sigmoid calibration fitted on held-out scored rows."""

@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from giftlens.models import explain as xp
+from giftlens.models import training
 from giftlens.models.pipeline import FeatureSpec, build_model_pipeline, feature_names, score
 from giftlens.models.tasks import label_task_types
 from giftlens.operators import cohorts as co
@@ -44,6 +45,20 @@ def test_logistic_learns_planted_signal_and_survives_save(spark, planted, tmp_pa
     assert len(feature_names(model, spec)) == len(model.transform(data.limit(1)).first().features)
 
 
+@pytest.mark.parametrize("method", ["isotonic", "sigmoid"])
+def test_saved_model_and_calibrator_give_the_written_predictions(spark, planted, tmp_path, method):
+    spec = FeatureSpec(("x1", "x2"), ("cat",))
+    cfg = training.TrainConfig(tune=False, calibration_method=method)
+    fitted = training.fit_one(planted, planted, spec, "y", "logreg", "classification", cfg)
+    fitted.model.save(str(tmp_path / "model"))
+    fitted.calibrator.save(str(tmp_path / "calibrator"))
+    training.save_feature_list(spark, spec, str(tmp_path / "features"))
+    again = training.batch_score(spark, str(tmp_path / "model"), str(tmp_path / "features"), planted, "classification",
+                                 str(tmp_path / "calibrator"))
+    written = {r.donor_id: r.predicted for r in fitted.oot_pred.collect()}
+    assert {r.donor_id: r.score for r in again.collect()} == pytest.approx(written)
+
+
 def test_unseen_level_encodes_as_zeros(spark, planted):
     spec = FeatureSpec(("x1",), ("cat",))
     data = planted.withColumn("y", F.col("y").cast("double"))
