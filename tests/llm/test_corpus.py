@@ -162,6 +162,45 @@ def test_licenses(spark):
     assert got == {0: [], 1: [], 2: ["MIT"], 3: ["Apache-2.0"], 4: ["BSD-3-Clause"], 5: ["BSD-2-Clause"], 6: []}
 
 
+def test_licenses_in_wrapped_original_notices(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so{}
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+    gnu = """ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {}General Public
+ * License as published by the Free Software Foundation; either
+ * version {} of the License, or (at your option) any later version."""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+# 3. Neither the name of Example Inc. nor the names of its contributors may be
+#    used to endorse or promote products derived from this software without
+#    specific prior written permission."""
+    cases = [
+        (mit.format(", subject to the following conditions:\n\nThe above copyright notice"), ["MIT"]), (mit.format("."), ["MIT-0"]),
+        (gnu.format("program", "", "2"), ["GPL-2.0-or-later"]), (gnu.format("program", "", "3"), ["GPL-3.0-or-later"]),
+        (gnu.format("library", "Lesser ", "2.1"), ["LGPL-2.1-or-later"]), (bsd, ["BSD-3-Clause"]),
+        ("This project is licensed under the MIT License - see the LICENSE file for details", ["MIT"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+         "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright", ["GPL-2.0"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 4.0\nInternational License; more", ["CC-BY-SA-4.0"]),
+        ("The data are released under CC0 1.0.", ["CC0-1.0"]), ("// SPDX-License-Identifier: LGPL-3.0-only\nint x;", ["LGPL-3.0"]),
+        ("Dual licensed under MIT or Apache-2.0", ["Apache-2.0", "MIT"]), ("Released under the GPLv3+", ["GPL-3.0-or-later"]),
+        ("It is not released under the MIT License. MIT\nis a university; the GPL is a family.", []),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(df).collect()}
+    assert got == {i: expected for i, (_, expected) in enumerate(cases)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 400), (500, 500)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
