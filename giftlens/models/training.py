@@ -31,7 +31,7 @@ class TrainConfig:
     classifiers: Sequence[str] = ("logreg", "lgbm")
     regressors: Sequence[str] = ("ridge", "lgbm_regressor", "tweedie")
     tune: bool = True
-    n_iter: int | None = 4
+    n_iter: int | None = None  # grid points tried at random; None tries all
     calibrate: bool = True
     calibration_method: str = "isotonic"
     selection: SelectionConfig = field(default_factory=SelectionConfig)
@@ -101,8 +101,11 @@ def fit_one(train: DataFrame, oot: DataFrame, spec: FeatureSpec, label: str, kin
 def train_single_cohort_model(train: DataFrame, oot: DataFrame, label: str, task: str, cfg: TrainConfig,
                               cohort: str = "all") -> tuple[list[FittedModel], list[dict]]:
     """Select features, then fit every configured model; failures become metric rows with an error."""
-    spec = run_feature_selection(train, split_features(train), label, task, cfg.selection).spec
     kinds = cfg.classifiers if task == "classification" else cfg.regressors
+    try:
+        spec = run_feature_selection(train, split_features(train), label, task, cfg.selection).spec
+    except Exception as exc:  # such as a cohort without donors; the other cohorts continue
+        return [], [{"cohort": cohort, "label": label, "model": kind, "task": task, "error": str(exc)[:300]} for kind in kinds]
     fitted, rows = [], []
     for kind in kinds:
         try:

@@ -219,19 +219,14 @@ def best_model_selection(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cohort training, scoring, summaries
 
-COHORT_RUN = {"all": {}, "teachers_3plus": co.DEFAULT_COHORTS["teachers_3plus"]}
-
-
 def _cohort_run(spark: SparkSession, root: str):
+    """(metrics, fitted models) of every default cohort, label and model kind, each tuned over its whole grid."""
     key = _key(spark, root, "cohort_run")
     if key not in _MODELS:
         train, oot = modeling_snapshots(spark, root)
-        cfg = TrainConfig(classifiers=("logreg", "lgbm"), regressors=("ridge",), tune=True, n_iter=2,
-                          selection=SelectionConfig(importance_trees=30),
-                          params={"lgbm": {"maxIter": 50, "maxDepth": 3, "minInstancesPerNode": 20}},
-                          save_dir=_model_dir(spark, root, "cohorts"))
+        cfg = TrainConfig(save_dir=_model_dir(spark, root, "cohorts"))
         labels = {PROPENSITY_LABEL: "classification", REVENUE_LABEL: "regression"}
-        metrics, fitted = train_cohort_models(spark, train, oot, labels, COHORT_RUN, cfg)
+        metrics, fitted = train_cohort_models(spark, train, oot, labels, co.DEFAULT_COHORTS, cfg)
         metrics = metrics.checkpoint(eager=True)
         write_predictions(fitted, _model_dir(spark, root, "cohort_predictions"))
         _MODELS[key] = (metrics, fitted)
@@ -244,12 +239,17 @@ def train_cohort_models_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_model_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics and best model per cohort and label, with each model's AUC or R² in all cohorts."""
     metrics, _ = _cohort_run(spark, root)
-    summary = cohort_summary(metrics.where(c("task") == "classification"), "classification")
-    pivot = cohort_pivot(metrics.where(c("task") == "classification"), "classification")
-    cohorts = [x for x in pivot.columns if x not in ("label", "model")]
-    pivot = pivot.select("label", "model", F.to_json(F.struct(*cohorts)).alias("oot_auc_by_cohort"))
-    return summary.join(pivot, ["label", "model"], "left")
+    parts = []
+    for task in ("classification", "regression"):
+        rows = metrics.where(c("task") == task)
+        pivot = cohort_pivot(rows, task)
+        cohorts = [x for x in pivot.columns if x not in ("label", "model")]
+        scores = F.to_json(F.struct(*cohorts)) if cohorts else F.lit("{}")
+        pivot = pivot.select("label", "model", scores.alias("oot_auc_or_r2_by_cohort"))
+        parts.append(cohort_summary(rows, task).join(pivot, ["label", "model"], "left"))
+    return parts[0].unionByName(parts[1])
 
 
 def batch_scoring(spark: SparkSession, root: str) -> DataFrame:

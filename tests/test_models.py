@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from giftlens.models import explain as xp
 from giftlens.models import training
 from giftlens.models.pipeline import FeatureSpec, build_model_pipeline, feature_names, score
+from giftlens.models.selection import SelectionConfig
 from giftlens.models.tasks import label_task_types
 from giftlens.operators import cohorts as co
 from giftlens.operators import evaluation as ev
+from giftlens.plans import modeling_jobs
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +137,47 @@ def test_ridge_equals_the_closed_form(spark):
     centred = x - x.mean(axis=0)
     expect = np.linalg.solve(centred.T @ centred + 25 * np.eye(3), centred.T @ (y - y.mean()))
     assert np.allclose(fitted.coefficients.toArray(), expect, rtol=1e-4)
+
+
+def _metric_rows(cohorts):
+    """Made-up scores: per cohort the second classifier and the first regressor are better."""
+    rows = []
+    for cohort in cohorts:
+        for model, auc in (("logreg", 0.70), ("lgbm", 0.71)):
+            rows.append({"cohort": cohort, "label": modeling_jobs.PROPENSITY_LABEL, "model": model, "task": "classification",
+                         "train_score": auc, "oot_score": auc, "oot_roc_auc": auc})
+        for model, rmse, r2 in (("ridge", 10.0, 0.5), ("lgbm_regressor", 12.0, 0.28), ("tweedie", 20.0, -1.0)):
+            rows.append({"cohort": cohort, "label": modeling_jobs.REVENUE_LABEL, "model": model, "task": "regression",
+                         "train_score": rmse, "oot_score": rmse, "oot_rmse": rmse, "oot_r2": r2})
+    return rows
+
+
+@pytest.fixture
+def cohort_run(spark, planted, monkeypatch):
+    """Replaces the fits of a cohort run; holds what it was asked to train."""
+    asked = {}
+
+    def train(spark, train, oot, labels, cohorts, cfg):
+        asked.update(labels=labels, cohorts=cohorts, cfg=cfg)
+        return training.metrics_frame(spark, _metric_rows(cohorts)), []
+
+    monkeypatch.setattr(modeling_jobs, "_MODELS", {})
+    monkeypatch.setattr(modeling_jobs, "modeling_snapshots", lambda spark, root: (planted, planted))
+    monkeypatch.setattr(modeling_jobs, "train_cohort_models", train)
+    return asked
+
+
+def test_cohort_run_trains_and_summarises_everything(spark, cohort_run):
+    summary = modeling_jobs.cohort_model_summary(spark, "made-up").collect()
+    cfg = cohort_run["cfg"]
+    assert cohort_run["cohorts"] == co.DEFAULT_COHORTS and cfg.tune and cfg.n_iter is None and not cfg.params
+    assert cfg.selection == SelectionConfig() and set(cfg.regressors) == {"ridge", "lgbm_regressor", "tweedie"}
+    best = {(r.cohort, r.label): r.model for r in summary if r.is_best}
+    assert best == {(x, label): model for x in co.DEFAULT_COHORTS for label, model in (
+        (modeling_jobs.PROPENSITY_LABEL, "lgbm"), (modeling_jobs.REVENUE_LABEL, "ridge"))}
+
+
+def test_a_cohort_without_donors_is_recorded(spark, planted):
+    labels, cohorts = {"y": "classification"}, {"nobody": {"x1": {"operator": ">", "value": 1e9}}}
+    metrics, fitted = training.train_cohort_models(spark, planted, planted, labels, cohorts, training.TrainConfig())
+    assert not fitted and [(r.model, r.error is not None) for r in metrics.collect()] == [("logreg", True), ("lgbm", True)]
