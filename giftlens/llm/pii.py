@@ -24,8 +24,18 @@ KINDS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-SECRET = r"(?<![A-Za-z0-9_+/.@-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{10,}+(?![@.][A-Za-z0-9])"
 SECRET_WORDS = "password passwd pwd passphrase passwort contraseña token secret apikey api_key api-key key credential auth"
+_LISTED = f"(?:{'|'.join(SECRET_WORDS.split())})"
+#: A listed word and what assigns a value to it.
+_ASSIGNED = rf"(?iu:(?=[a-z])(?<!\p{{L}}){_LISTED})[\"']?[ \t]{{0,8}}[=:]{{1,2}}[ \t]{{0,8}}"
+#: Candidates for credentials: any value assigned to a listed word, up to its closing quote if it has one or else to
+#: white space or the next parameter of a URL, and elsewhere runs of ten or more characters with a digit.
+SECRET = (
+    _ASSIGNED + r"""(?:"[^"\n]++(?=")|'[^'\n]++(?=')|["']?[^\s"'&]++(?:&(?![A-Za-z0-9_]++=)[^\s"'&]++){0,20}+)"""
+    r"|(?<![A-Za-z0-9_+/.@-])(?!//)(?=[A-Za-z_+/.-]*+[0-9])(?=[A-Za-z0-9_+/.-]{9}[A-Za-z0-9_+/-])"
+    r"[A-Za-z0-9_+/-]++(?:\.[A-Za-z0-9_+/-]++){0,20}+(?!@[A-Za-z0-9])"
+    rf"(?!(?iu:(?<={_LISTED}))[\"']?[ \t]{{0,8}}[=:])"
+)
 #: Characters before a candidate that the context labelers see.
 CONTEXT = 24
 
@@ -49,6 +59,19 @@ def _spans(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda seen: seen["out"])).otherwise(none)
 
 
+def _candidates(text: Column) -> Column:
+    """Spans of ``SECRET``, without the word that a value is assigned to and the punctuation after it."""
+    def value_only(x: Column) -> Column:
+        lead = F.regexp_extract(x["value"], f"^{_ASSIGNED}[\"']?", 0)
+        value = F.substring(x["value"], F.length(lead) + 1, F.length(x["value"]))
+        value = F.when(lead == "", value).otherwise(F.regexp_replace(value, "(?<![,;.:)\\]}>])[,;.:)\\]}>]++$", ""))
+        start = x["start"] + F.length(lead)
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
+                        F.right(F.concat(x["before"], lead), F.lit(CONTEXT)).alias("before"))
+
+    return F.filter(F.transform(_spans(text, SECRET), value_only), lambda x: F.trim(x["value"]) != "")
+
+
 def _luhn(digits: Column) -> Column:
     def add(total: Column, i: Column) -> Column:
         d = F.substring(digits, F.length(digits) - i, F.lit(1)).cast("int") * (1 + i % 2)
@@ -76,7 +99,7 @@ def _votes(x: Column) -> Column:
     letters = F.length(F.regexp_replace(x["value"], "[^A-Za-z]", ""))
     word = F.lower(F.regexp_extract(x["before"], "([\\p{L}_-]+)[^\\p{L}]*$", 1))
     shape = F.when((digits >= 4) & (letters >= 2), 1).when((digits < 2) | (letters == 0), 0).otherwise(2)
-    listed = F.when(word.isin(SECRET_WORDS.split()), 1).otherwise(0)
+    listed = F.when(word.rlike(f"(?:^|[_-]){_LISTED}$"), 1).otherwise(0)
     context = F.when(x["before"].rlike("[=:]\\s*[\"']?$"), 1).when(x["before"].rlike("[\\p{L},.] $"), 0).otherwise(2)
     return F.concat(shape.cast("string"), listed.cast("string"), context.cast("string"))
 
@@ -146,7 +169,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             x["start"].alias("start"), F.lit(no).alias("kind_no"), F.lit(kind).alias("kind"), x["end"].alias("end")))
 
     base = F.array_sort(F.concat(*[valid(no, kind) for no, kind in enumerate(KINDS)]))
-    secrets = F.transform(_spans(text, SECRET), lambda x: F.struct(
+    secrets = F.transform(_candidates(text), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"), _votes(x).alias("votes"), _features(x).alias("features")))
     found = stored(docs.select("doc_id", base.alias("base"), secrets.alias("candidates")), "spans")
 

@@ -214,3 +214,17 @@ def test_empty_tables(spark, no_docs, ranks):
     assert language.predict(no_docs, language.fit(no_docs)).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert lattice.near_duplicate_vectors(vectors).count() == 0
+
+
+def test_ordinary_credentials_are_found(spark):
+    jwt = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0NTY3In0.dBjftJeZ4CVP-mB92K27"
+    cases = [  # all made up
+        ("password: hunter2", "hunter2"), ("password=SummerHoliday", "SummerHoliday"), ('pwd = "Tr0ub4dor&3", next', "Tr0ub4dor&3"),
+        (f"token: {jwt}.", jwt), ("DB2_PASSWORD=hunter2", "hunter2"), ("/page?token=abc123&lang=en", "abc123"),
+        ('passphrase = "correct horse battery"', "correct horse battery"), ("monkey: banana", None), ("password: a1@example.org", None),
+        ("see https://example.org/page/12345 and section 1234567890", None),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    for r in pii.find_personal_data(df).collect():
+        text, secret = cases[r.doc_id]
+        assert [text[s.start:s.end] for s in r.spans if s.kind == "secret"] == ([secret] if secret else [])
