@@ -193,28 +193,27 @@ def cross_validated_calibration(spark: SparkSession, root: str) -> DataFrame:
     return tuning.cross_validated_calibration(train, oot, spec, PROPENSITY_LABEL, "logreg", folds=3)
 
 
-def _model_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Train and OOT AUC of the logistic and boosted propensity models."""
-    rows = []
-    for kind, params, weighted in (("logreg", None, False), ("lgbm", EXPLAIN_TREES, True)):
-        model, spec, train, oot = _fit(spark, root, kind, PROPENSITY_LABEL, params, weighted)
-        scores = []
-        for df in (train, oot):
-            pred = predictions(model, df, PROPENSITY_LABEL, "classification")
-            scores.append(ev.classification_metrics(pred.select("donor_id", c("predicted").alias("score"),
-                                                                c("actual"))).first()["roc_auc"])
-        rows.append(("all", PROPENSITY_LABEL, kind, float(scores[0]), float(scores[1])))
-    return spark.createDataFrame(rows, "cohort string, label string, model string, train_score double, oot_score double")
+def _model_metrics(spark: SparkSession, root: str, task: str) -> DataFrame:
+    """Scores of all models that the cohort run fitted for ``task``."""
+    metrics, _ = _cohort_run(spark, root)
+    return metrics.where((c("task") == task) & c("error").isNull()).select(
+        "cohort", "label", "model", "task", "train_score", "oot_score", "oot_roc_auc", "oot_r2")
 
 
 def ensemble_decision_and_weights(spark: SparkSession, root: str) -> DataFrame:
-    return ens.ensemble_decision(_model_metrics(spark, root), "classification")
+    """Whether to combine the models of each cohort and label, and their weights."""
+    decide = lambda task: ens.ensemble_decision(_model_metrics(spark, root, task), task)
+    return decide("classification").unionByName(decide("regression"))
 
 
 def best_model_selection(spark: SparkSession, root: str) -> DataFrame:
-    metrics = _model_metrics(spark, root)
-    best = ens.select_best_model(metrics, "classification")
-    return metrics.join(best, ["cohort", "label"]).withColumn("is_best", c("model") == c("best_model"))
+    """The best model of each cohort and label: highest AUC, or highest R², which is the lowest RMSE on the same rows."""
+    def choose(task: str) -> DataFrame:
+        metrics = _model_metrics(spark, root, task)
+        best = ens.select_best_model(metrics, task)
+        return metrics.join(best, ["cohort", "label"], "left").withColumn("is_best", c("model").eqNullSafe(c("best_model")))
+
+    return choose("classification").unionByName(choose("regression"))
 
 
 # ---------------------------------------------------------------- cohort training, scoring, summaries

@@ -181,3 +181,12 @@ def test_a_cohort_without_donors_is_recorded(spark, planted):
     labels, cohorts = {"y": "classification"}, {"nobody": {"x1": {"operator": ">", "value": 1e9}}}
     metrics, fitted = training.train_cohort_models(spark, planted, planted, labels, cohorts, training.TrainConfig())
     assert not fitted and [(r.model, r.error is not None) for r in metrics.collect()] == [("logreg", True), ("lgbm", True)]
+
+
+def test_best_model_and_ensemble_of_every_cohort_and_label(spark, cohort_run):
+    rows = modeling_jobs.best_model_selection(spark, "made-up").collect()
+    assert {(r.cohort, r.label): r.model for r in rows if r.is_best} == {(x, label): model for x in co.DEFAULT_COHORTS for label, model in (
+        (modeling_jobs.PROPENSITY_LABEL, "lgbm"), (modeling_jobs.REVENUE_LABEL, "ridge"))}
+    decided = {(r.cohort, r.label, r.create_ensemble) for r in modeling_jobs.ensemble_decision_and_weights(spark, "made-up").collect()}
+    assert decided == {(x, label, close) for x in co.DEFAULT_COHORTS for label, close in (
+        (modeling_jobs.PROPENSITY_LABEL, True), (modeling_jobs.REVENUE_LABEL, False))}
