@@ -178,10 +178,10 @@ def feature_selection_stages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cv_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Five-fold seeded CV over the adaptive logistic grid, scored by AUC; best refit on all rows."""
+    """Five-fold seeded CV of the boosted model over the grid of its data profile, scored by AUC; best refit on all rows."""
     train, oot = modeling_snapshots(spark, root)
     spec = _spec(train)
-    search = tuning.run_cv_grid_search(train, spec, PROPENSITY_LABEL, "logreg", "classification")
+    search = tuning.run_cv_grid_search(train, spec, PROPENSITY_LABEL, "lgbm", "classification")
     rows = [(str(sorted(p.items())), float(s), 1 if p == search.best_params else 0) for p, s in search.cv_scores]
     return spark.createDataFrame(rows, "params string, mean_cv_auc double, is_best int")
 

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from giftlens.models import explain as xp
-from giftlens.models import training
+from giftlens.models import training, tuning
 from giftlens.models.pipeline import FeatureSpec, build_model_pipeline, feature_names, score
 from giftlens.models.selection import SelectionConfig
 from giftlens.models.tasks import label_task_types
@@ -190,3 +190,22 @@ def test_best_model_and_ensemble_of_every_cohort_and_label(spark, cohort_run):
     decided = {(r.cohort, r.label, r.create_ensemble) for r in modeling_jobs.ensemble_decision_and_weights(spark, "made-up").collect()}
     assert decided == {(x, label, close) for x in co.DEFAULT_COHORTS for label, close in (
         (modeling_jobs.PROPENSITY_LABEL, True), (modeling_jobs.REVENUE_LABEL, False))}
+
+
+def test_grid_search_tries_the_whole_grid_of_the_data_profile(spark, planted, monkeypatch):
+    class NoFits:
+        """Stands in for cross-validation: the first point is best."""
+
+        def __init__(self, estimatorParamMaps, **_):
+            self.avgMetrics, self.bestModel = [1.0] + [0.5] * (len(estimatorParamMaps) - 1), None
+
+        def fit(self, data):
+            return self
+
+    train = planted.withColumnRenamed("y", modeling_jobs.PROPENSITY_LABEL)
+    monkeypatch.setattr(modeling_jobs, "modeling_snapshots", lambda spark, root: (train, train))
+    monkeypatch.setattr(modeling_jobs, "_spec", lambda train: FeatureSpec(("x1", "x2"), ("cat",)))
+    monkeypatch.setattr(tuning, "CrossValidator", NoFits)
+    tried = modeling_jobs.cv_grid_search(spark, "made-up").collect()
+    grid = tuning.BOOSTING_GRIDS["small"]
+    assert {r.params for r in tried} == {str(sorted(zip(grid, values))) for values in itertools.product(*grid.values())}
