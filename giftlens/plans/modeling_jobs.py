@@ -119,8 +119,8 @@ def propensity_logistic_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 BOOSTED_SETTINGS = {"maxIter": 1000, "maxDepth": 4, "stepSize": 0.03, "minInstancesPerNode": 20}
-# A lighter boosted model shared by explanations, ensembles and model comparison.
-EXPLAIN_TREES = {"maxIter": 60, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 20}
+# A lighter boosted model shared by the explanations.
+EXPLAIN_TREES = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 20}
 
 
 def propensity_boosted_model(spark: SparkSession, root: str) -> DataFrame:

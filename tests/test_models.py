@@ -209,3 +209,12 @@ def test_grid_search_tries_the_whole_grid_of_the_data_profile(spark, planted, mo
     tried = modeling_jobs.cv_grid_search(spark, "made-up").collect()
     grid = tuning.BOOSTING_GRIDS["small"]
     assert {r.params for r in tried} == {str(sorted(zip(grid, values))) for values in itertools.product(*grid.values())}
+
+
+def test_explained_model_has_a_hundred_trees(spark, planted, monkeypatch):
+    asked = []
+    monkeypatch.setattr(modeling_jobs, "_fit", lambda spark, root, kind, label, params=None, weighted=False: asked.append(params) or 1 / 0)
+    for job in (modeling_jobs.tree_shap_values, modeling_jobs.shap_direction_summary, modeling_jobs.feature_importance_table):
+        with pytest.raises(ZeroDivisionError):
+            job(spark, "made-up")
+    assert [params["maxIter"] for params in asked] == [100, 100, 100]
