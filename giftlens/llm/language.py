@@ -27,7 +27,7 @@ HASHES = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B))
 
 class LanguageModel(NamedTuple):
     languages: list[str]
-    slots: np.ndarray  # uint64, a power of two of them
+    slots: np.ndarray  # uint64: a row for every 64 languages, with a power of two of slots
     by_chance: np.ndarray  # a language's share of false hits
 
 
@@ -61,16 +61,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(docs: DataFrame) -> LanguageModel:
-    """Learn from all rows of ``docs`` with a ``lang`` and a ``text``; up to 64 languages."""
+    """Learn from all rows of ``docs`` with a ``lang`` and a ``text``."""
     known = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = known.mapInArrow(_count, "lang string, sequence long, n long").groupBy("sequence", "lang").agg(F.sum("n").alias("n"))
     by_sequence = counts.groupBy("sequence").agg(F.collect_list(F.struct("lang", "n")).alias("uses"))
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a slot has 64 bits")
     if not languages:
-        return LanguageModel([], np.zeros(1, np.uint64), np.zeros(0))
+        return LanguageModel([], np.zeros((1, 1), np.uint64), np.zeros(0))
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, 1.0 / totals[name])])
     shares = F.transform("uses", lambda u: F.struct(u["lang"].alias("lang"), (u["n"] * share[u["lang"]]).alias("share")))
     top = F.array_max(F.transform("shares", lambda u: u["share"]))
@@ -81,23 +79,26 @@ def fit(docs: DataFrame) -> LanguageModel:
         .withColumn("languages", F.array_join("languages", "\n")).toArrow()  # bounded by MIN_SHARE
     )
     sequences = own["sequence"].to_numpy().astype(np.uint32)
-    bit = {name: 1 << i for i, name in enumerate(languages)}
-    masks = np.array([sum(bit[x] for x in names.split("\n")) for names in own["languages"].to_pylist()], np.uint64)
-    slots = np.zeros(1 << max(10, int(len(sequences) * 16).bit_length()), np.uint64)
-    for places in _places(sequences, len(slots)):
-        np.bitwise_or.at(slots, places, masks)
-    filled = [np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))]
+    users = own["languages"].to_pylist()
+    slots = np.zeros((-(-len(languages) // 64), 1 << max(10, int(len(sequences) * 16).bit_length())), np.uint64)
+    for row, first in zip(slots, range(0, len(languages), 64)):
+        bit = {name: 1 << i for i, name in enumerate(languages[first:first + 64])}
+        masks = np.array([sum(bit.get(x, 0) for x in names.split("\n")) for names in users], np.uint64)
+        for places in _places(sequences, len(row)):
+            np.bitwise_or.at(row, places, masks)
+    filled = [np.mean(slots[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(languages))]
     return LanguageModel(languages, slots, np.array(filled) ** len(HASHES))
 
 
 def _scores(model: LanguageModel, texts: list[str | None]) -> np.ndarray:
     """A row a text: the share of its sequences that each language knows, without chance hits."""
     found, starts = _sequences(texts)
-    masks = np.full(len(found), ~np.uint64(0))
-    for places in _places(found, len(model.slots)):
-        masks &= model.slots[places]
+    masks = np.full((len(model.slots), len(found)), ~np.uint64(0))
+    for places in _places(found, model.slots.shape[1]):
+        for mask, row in zip(masks, model.slots):
+            mask &= row[places]
     lengths = np.diff(np.append(starts, len(found)))
-    hits = np.stack([np.add.reduceat((masks >> np.uint64(i) & np.uint64(1)).astype(np.int32), starts) / lengths
+    hits = np.stack([np.add.reduceat((masks[i // 64] >> np.uint64(i % 64) & np.uint64(1)).astype(np.int32), starts) / lengths
                      for i in range(len(model.languages))], axis=1)
     return np.clip((hits - model.by_chance) / (1 - model.by_chance), 0, 1)
 

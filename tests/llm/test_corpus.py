@@ -228,3 +228,10 @@ def test_ordinary_credentials_are_found(spark):
     for r in pii.find_personal_data(df).collect():
         text, secret = cases[r.doc_id]
         assert [text[s.start:s.end] for s in r.spans if s.kind == "secret"] == ([secret] if secret else [])
+
+
+def test_more_languages_than_bits_in_a_word(spark):
+    rng = random.Random(5)
+    text = lambda i: " ".join("".join(chr(0x4E00 + 20 * i + rng.randrange(8)) for _ in range(4)) for _ in range(60))
+    df = spark.createDataFrame([(text(i), f"l{i:03}") for i in range(130) for _ in range(3)], "text string, lang string")
+    assert all(r.lang_pred == r.lang for r in language.predict(df, language.fit(df)).collect())
