@@ -116,9 +116,11 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, pe
 
     ids = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = stored(ids.join(nodes.select("node", F.col("first").alias("doc_id"), *_SAME), "node"), "to-read")
-    texts = possibly_in(docs, ids).join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    whole = stored(_sets(texts, None, width, percent, whole=True).join(ids, ["doc_id", *_SAME])
-                   .dropDuplicates(["node"]).select("node", "n", "shingles"), "whole-sets")
+    same_id = F.col("read.doc_id").eqNullSafe(F.col("ids.doc_id"))  # a set may only have rows without an id
+    texts = possibly_in(docs, ids).alias("read").join(ids.select("doc_id").distinct().alias("ids"), same_id, "left_semi")
+    same_set = [F.col(f"read.{x}") == F.col(f"ids.{x}") for x in _SAME]
+    whole = stored(_sets(texts, None, width, percent, whole=True).alias("read").join(ids.alias("ids"), [same_id, *same_set])
+                   .select("node", "read.n", "shingles").dropDuplicates(["node"]), "whole-sets")
     return stored(both(pairs, whole).where(enough(F.col("common"))).select("a", "b"), "links")
 
 

@@ -235,3 +235,10 @@ def test_more_languages_than_bits_in_a_word(spark):
     text = lambda i: " ".join("".join(chr(0x4E00 + 20 * i + rng.randrange(8)) for _ in range(4)) for _ in range(60))
     df = spark.createDataFrame([(text(i), f"l{i:03}") for i in range(130) for _ in range(3)], "text string, lang string")
     assert all(r.lang_pred == r.lang for r in language.predict(df, language.fit(df)).collect())
+
+
+def test_a_near_copy_without_an_id_links_others(spark):
+    text = lambda first: " ".join(f"w{i}" for i in range(first, first + 20))
+    df = spark.createDataFrame([(1, text(0)), (None, text(1)), (3, text(2)), (4, text(50))], "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in jaccard.near_duplicates(df, 85, 1).collect()}
+    assert got == {(1, 1), (None, 1), (3, 1), (4, 4)}
