@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftlens.llm import bpe, jaccard, language, lattice, licenses, lines, mixing, passages, pii, quality
+from giftlens.llm import alignment, bpe, codebooks, jaccard, language, lattice, licenses, lines, mixing, passages, pii, quality, token_files
+from giftlens.llm.storage import new_path, stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -91,3 +92,35 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and class of each vector: equal labels and a cosine of 0.93 or more."""
     return lattice.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are in the corpus.
+
+    The vocabularies are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(token_files.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, \
+            open(token_files.tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        aligned = stored(alignment.align(_table(spark, tables_dir, "documents"), a.read(), b.read()), "aligned")
+    described = alignment.describe(aligned, alignment.pair_counts(aligned))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return described.withColumn("groups_sha256", digest).drop("groups")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector as eight small codes, its distance to them, the distances of its label, and a hash of the codebooks."""
+    codes, books = codebooks.compress(_table(spark, tables_dir, "embeddings"))
+    code = F.array_join(F.transform("entry", lambda e: F.lpad(F.lower(F.hex(e)), 2, "0")), "")
+    return codebooks.with_label_sums(codes).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(codebooks.fingerprint(books)).alias("codebooks_sha256"))
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all documents as token files and reads them back: where each document starts, its length and checksum.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = new_path(spark, "tokens")
+    with open(token_files.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as saved:
+        token_files.write_tokens(_table(spark, tables_dir, "documents"), saved.read(), path)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
