@@ -7,6 +7,7 @@ whole texts instead.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -14,7 +15,7 @@ import re
 import numpy as np
 
 #: Words that one worker remembers for each vocabulary.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 #: A space between two visible characters. U+180E is white space in older character tables only.
 _BORDER = re.compile(r"(?<=[^\s᠎]) (?=[^\s᠎])")
 _IRREGULAR = re.compile(r"\A\s|\s\s|\s\Z|᠎")
@@ -75,6 +76,7 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@functools.lru_cache(maxsize=2)  # a worker keeps its words from task to task
 def byte_level(saved: str, spaced: bool = False) -> Vocabulary:
     """A byte-level BPE tokenizer from the text of its JSON file; special tokens in texts are plain text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread for each Spark task
@@ -93,6 +95,7 @@ def byte_level(saved: str, spaced: bool = False) -> Vocabulary:
     return Vocabulary(token_bytes, batch, by_word, spaced)
 
 
+@functools.lru_cache(maxsize=2)
 def word_pieces(saved: bytes) -> Vocabulary:
     """A sentencepiece model, which puts a space before each text itself."""
     from sentencepiece import SentencePieceProcessor
