@@ -15,7 +15,7 @@ import json
 import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -26,14 +26,13 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftlens.models.held_out import error_sums, held_out_score
 from giftlens.session import scratch_path
 
 c = F.col
 
 #: Rows of a block, bins of a feature and rows from which the borders between bins are taken (as in MLlib).
 BLOCK_ROWS, BINS, BORDER_ROWS = 50_000, 32, 10_000
-#: Steps of probability in which held-out scores are counted for the area under the curve.
-SCORE_STEPS = 10_000
 NO_FOLD = -1
 
 
@@ -287,18 +286,15 @@ class Trainer:
         def count(item: tuple[int, Block]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
             block = item[1]
             for k, (fit, forest, stops) in enumerate(zip(*sent.value)):
-                held = np.flatnonzero((block.fold == fit.without) & (Block.weights(block, Fit(**{**vars(fit), "without": NO_FOLD})) > 0))
+                held = np.flatnonzero((block.fold == fit.without) & (block.weights(replace(fit, without=NO_FOLD)) > 0))
                 part = Block(block.bins[held], {fit.label: block.columns[fit.label][held]}, block.fold[held])
                 margin, done, y = np.zeros(len(held)), 0, part.columns[fit.label]
                 for stop in sorted(stops):
                     margin, done = margin + _margin(part, forest, fit, stop, done), stop
-                    if fit.classify:
-                        step = np.rint(SCORE_STEPS / (1 + np.exp(np.clip(-2 * margin, -500, 500)))).astype(np.int64)
-                        yield (k, stop), np.stack([np.bincount(step[y == v], minlength=SCORE_STEPS + 1) for v in (0, 1)])
-                    else:
-                        yield (k, stop), np.array([len(y), np.square(y - margin).sum()])
+                    guess = 1 / (1 + np.exp(np.clip(-2 * margin, -500, 500))) if fit.classify else margin
+                    yield (k, stop), error_sums(fit.classify, guess, y)
 
-        sums = dict(self.blocks.flatMap(count).reduceByKey(np.add).mapValues(_held_out_score).collect())
+        sums = dict(self.blocks.flatMap(count).reduceByKey(np.add).mapValues(held_out_score).collect())
         return [[sums.get((k, stop), float("nan")) for stop in stops] for k, stops in enumerate(trees)]
 
     def model(self, fit: Fit, forest: Forest, trees: int | None = None):
@@ -318,15 +314,6 @@ def _borders(values: np.ndarray) -> np.ndarray:
     return np.unique(middles[np.minimum(places, len(middles) - 1)])
 
 
-def _held_out_score(sums: np.ndarray) -> float:
-    if sums.ndim == 1:
-        return -float(sums[1] / sums[0]) if sums[0] else float("nan")
-    zeros, ones = sums
-    pairs = float(zeros.sum()) * float(ones.sum())
-    below = np.cumsum(zeros) - zeros / 2
-    return float((ones * below).sum() / pairs) if pairs else 0.5
-
-
 _NODES = ("treeID int, nodeData struct<id: int, prediction: double, impurity: double, impurityStats: array<double>, "
           "rawCount: bigint, gain: double, leftChild: int, rightChild: int, "
           "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>")

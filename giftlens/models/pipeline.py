@@ -27,6 +27,7 @@ c = F.col
 
 CLASSIFIERS = ("logreg", "lgbm")
 REGRESSORS = ("ridge", "lgbm_regressor", "tweedie")
+BOOSTED = ("lgbm", "lgbm_regressor")
 MISSING_LEVEL = "missing"
 BLANK_LEVEL = "(blank)"  # empty text is a level of its own; encoders need non-empty level names
 

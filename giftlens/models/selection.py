@@ -5,13 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftlens.models import feature_stats as fs
+from giftlens.models.boosting import Fit, Trainer
 from giftlens.models.pipeline import FeatureSpec
 
 c = F.col
@@ -61,10 +60,11 @@ def tree_importances(df: DataFrame, spec: FeatureSpec, label: str, task: str, tr
                                     outputCols=[f"k__{n}" for n in spec.categorical], handleInvalid="keep"))
         inputs += [f"k__{n}" for n in spec.categorical]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    cls = GBTClassifier if task == "classification" else GBTRegressor
-    stages.append(cls(labelCol=label, featuresCol="features", maxIter=trees, maxDepth=depth, seed=42, maxBins=64))
-    model = Pipeline(stages=stages).fit(df.withColumn(label, c(label).cast("double")))
-    imp = model.stages[-1].featureImportances.toArray()
+    data = df.where(c(label).isNotNull())
+    prepared = Pipeline(stages=stages).fit(data).transform(data)
+    with Trainer(prepared, [label]) as trainer:
+        fit = Fit(label, task == "classification", trees, depth, step=0.1, min_rows=1)
+        imp = trainer.model(fit, trainer.fit([fit])[0]).featureImportances.toArray()
     names = list(spec.numeric) + list(spec.categorical)
     return sorted(zip(names, map(float, imp)), key=lambda x: (-x[1], x[0]))
 

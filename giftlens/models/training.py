@@ -1,68 +1,75 @@
-"""Per-cohort model training: select, tune, fit, calibrate, score, compare, explain and save.
+"""Per-cohort model training: select, tune, fit, calibrate, score, compare, combine, choose and save.
 
-Snapshots arrive as DataFrames (training and out-of-time). Every fit is an
-MLlib job; only fitted models, per-feature statistics and metric rows reach
-the driver. A model that fails is recorded and skipped.
+Snapshots arrive as DataFrames (training and out-of-time). A run writes each model below its folder as soon as it is
+done: the fitted model with its calibrator and feature list, the predictions of both snapshots and, last, a row with its
+outcome. A run that was stopped and started again with the same folder goes on with the models that have no outcome yet.
+Only fitted models, per-feature statistics and metric rows reach Spark's driver.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftlens.models import tuning
-from giftlens.models.pipeline import FeatureSpec, balanced_weights, build_model_pipeline, label_spread, score, split_features
+from giftlens.models.ensemble import ensemble_decision, select_best_model
+from giftlens.models.pipeline import FeatureSpec, balanced_weights, score, split_features
 from giftlens.models.selection import SelectionConfig, run_feature_selection
 from giftlens.operators import cohorts as co
 from giftlens.operators import evaluation as ev
+from giftlens.session import scratch_path
 
 c = F.col
 
+ENSEMBLE = "ensemble"
+#: A regression whose error is so many times that of predicting the mean has not converged.
+DIVERGED = 10.0
+
 
 @dataclass
 class TrainConfig:
+    """Settings of a run. ``grids`` replaces the tuning grid of a model kind; ``run_dir`` is a new folder if None."""
+
     classifiers: Sequence[str] = ("logreg", "lgbm")
     regressors: Sequence[str] = ("ridge", "lgbm_regressor", "tweedie")
-    tune: bool = True
     n_iter: int | None = None  # grid points tried at random; None tries all
     calibrate: bool = True
     calibration_method: str = "isotonic"
     selection: SelectionConfig = field(default_factory=SelectionConfig)
-    params: Mapping[str, dict] = field(default_factory=dict)
+    grids: Mapping[str, dict[str, list]] = field(default_factory=dict)
     class_weights: bool = True
-    save_dir: str | None = None
+    run_dir: str | None = None
+    parallelism: int = 8  # cohorts and labels trained at the same time
 
 
-@dataclass
-class FittedModel:
-    cohort: str
-    label: str
-    kind: str
-    task: str
-    spec: FeatureSpec
-    model: PipelineModel
-    params: dict
-    train_pred: DataFrame
-    oot_pred: DataFrame
-    calibrator: tuning.Calibrator | None = None
-    path: str | None = None
+OUTCOME = (
+    "cohort string, label string, model string, task string, n_features int, n_train bigint, n_oot bigint, "
+    "train_score double, oot_score double, oot_n bigint, oot_roc_auc double, oot_pr_auc double, oot_brier double, "
+    "oot_log_loss double, oot_base_rate double, oot_rmse double, oot_r2 double, params string, path string, error string"
+)
+
+
+def metrics_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    names = [x.split()[0] for x in OUTCOME.split(", ")]
+    return spark.createDataFrame([tuple(r.get(k) for k in names) for r in rows], OUTCOME)
 
 
 def _metrics_row(pred: DataFrame, task: str) -> dict[str, Any]:
     if task == "classification":
-        m = ev.classification_metrics(pred.select("donor_id", c("predicted").alias("score"), c("actual"))).first()
-        return {"n": m["n"], "roc_auc": m["roc_auc"], "pr_auc": m["pr_auc"], "brier": m["brier"],
-                "log_loss": m["log_loss"], "base_rate": m["base_rate"], "rmse": None, "r2": None}
+        return ev.classification_metrics(pred, "predicted").first().asDict()
     m = ev.regression_metrics(pred).first()
-    return {"n": m["n"], "roc_auc": None, "pr_auc": None, "brier": None, "log_loss": None, "base_rate": None,
-            "rmse": m["rmse"], "r2": m["r2"]}
+    if m["rmse"] is not None and m["rmse"] > DIVERGED * m["baseline_rmse"] > 0:
+        raise ValueError(f"the fit diverged: its error is {m['rmse'] / m['baseline_rmse']:.3g} times that of a constant")
+    return {"n": m["n"], "rmse": m["rmse"], "r2": m["r2"]}
 
 
 def predictions(model: PipelineModel, df: DataFrame, label: str, task: str, calibrator=None) -> DataFrame:
@@ -73,98 +80,151 @@ def predictions(model: PipelineModel, df: DataFrame, label: str, task: str, cali
     return scored.select("donor_id", c(label).cast("double").alias("actual"), c("predicted").cast("double"))
 
 
-def fit_one(train: DataFrame, oot: DataFrame, spec: FeatureSpec, label: str, kind: str, task: str,
-            cfg: TrainConfig, cohort: str = "all") -> FittedModel:
-    """Tune (optional), fit on training rows, calibrate on held-out rows, score both snapshots."""
-    weight_col = None
-    data = train
-    if task == "classification" and kind == "lgbm" and cfg.class_weights:
-        data, weight_col = balanced_weights(train, label), "class_weight"
-    params = dict(cfg.params.get(kind, {}))
-    if cfg.tune:
-        search = tuning.run_cv_grid_search(data, spec, label, kind, task, n_iter=cfg.n_iter, weight_col=weight_col)
-        params.update(search.best_params)
-        model = search.model
-    else:
-        model = build_model_pipeline(kind, spec, label, data.count(), params, weight_col,
-                                     label_spread(kind, data, label)).fit(
-            data.withColumn(label, c(label).cast("double")))
-    calibrator = None
-    if task == "classification" and cfg.calibrate:
-        model, calibrator = tuning.calibrate_model(data, spec, label, kind, params, cfg.calibration_method,
-                                                   weight_col=weight_col)
-    return FittedModel(cohort, label, kind, task, spec, model, params,
-                       predictions(model, train, label, task, calibrator), predictions(model, oot, label, task, calibrator),
-                       calibrator)
-
-
-def train_single_cohort_model(train: DataFrame, oot: DataFrame, label: str, task: str, cfg: TrainConfig,
-                              cohort: str = "all") -> tuple[list[FittedModel], list[dict]]:
-    """Select features, then fit every configured model; failures become metric rows with an error."""
-    kinds = cfg.classifiers if task == "classification" else cfg.regressors
+def _judged(spark: SparkSession, path: str, task: str) -> dict[str, Any]:
+    """Scores of written predictions; undefined ones (as with a single class) raise an error."""
+    by_split = {s: _metrics_row(spark.read.parquet(f"{path}/predictions/split={s}"), task) for s in ("train", "oot")}
+    key = "roc_auc" if task == "classification" else "rmse"
+    found = {"train_score": by_split["train"][key], "oot_score": by_split["oot"][key]}
+    if None in found.values():
+        raise ValueError(f"{key} is undefined: " + ", ".join(k for k, v in found.items() if v is None))
+    return found | {f"oot_{k}": v for k, v in by_split["oot"].items()}
+
+
+def _write_predictions(path: str, train: DataFrame, oot: DataFrame) -> None:
+    for split, rows in (("train", train), ("oot", oot)):
+        rows.write.parquet(f"{path}/predictions/split={split}")
+
+
+def fit_one(train: DataFrame, oot: DataFrame, spec: FeatureSpec, label: str, kind: str, task: str, cfg: TrainConfig, path: str) -> dict:
+    """Tune and fit a model, calibrate classifiers on a held-out fold, save everything below ``path`` and judge it.
+
+    The written predictions come from the reloaded model.
+    """
+    spark, data, weights = train.sparkSession, train, None
+    if kind == "lgbm" and cfg.class_weights:
+        data, weights = balanced_weights(train, label), "class_weight"
+    hold_out = task == "classification" and cfg.calibrate
+    found = tuning.run_cv_grid_search(data, spec, label, kind, task, cfg.grids.get(kind), cfg.n_iter, weight_col=weights,
+                                      refit=not hold_out, hold_out=hold_out)
+    (found.without_first if hold_out else found.model).save(f"{path}/model")
+    save_feature_list(spark, spec, f"{path}/features")
+    model, calibrator = PipelineModel.load(f"{path}/model"), None
+    if hold_out:
+        held = tuning.fold_column(train).where("fold = 0")
+        tuning.fit_calibrator(score(model, held, task), label, cfg.calibration_method).save(f"{path}/calibrator")
+        calibrator = tuning.load_calibrator(f"{path}/calibrator")
+    _write_predictions(path, *(predictions(model, rows, label, task, calibrator) for rows in (train, oot)))
+    return {"params": json.dumps(found.best_params), "n_features": len(spec.all), **_judged(spark, path, task)}
+
+
+def _combine(spark: SparkSession, rows: list[dict], task: str, path: str) -> dict | None:
+    """The models' weighted mean, if at least two were fitted and score alike."""
+    fitted = [r for r in rows if r.get("error") is None]
+    if len(fitted) < 2:
+        return None
+    decided = ensemble_decision(metrics_frame(spark, fitted), task).collect()
+    if not decided[0]["create_ensemble"]:
+        return None
+    weight = {r["model"]: r["score_weight"] for r in decided}
+
+    def mean(split: str) -> DataFrame:
+        parts = [spark.read.parquet(f"{r['path']}/predictions/split={split}").withColumn("w", F.lit(weight[r["model"]])) for r in fitted]
+        every = parts[0]
+        for part in parts[1:]:
+            every = every.unionByName(part)
+        return every.groupBy("donor_id").agg(F.first("actual").alias("actual"), F.sum(c("w") * c("predicted")).alias("predicted"))
+
+    _write_predictions(path, mean("train"), mean("oot"))
+    return {"params": json.dumps(weight), "n_features": max(r["n_features"] for r in fitted), **_judged(spark, path, task)}
+
+
+def finished(spark: SparkSession, run_dir: str) -> list[dict]:
+    """The outcomes that a run has written so far."""
     try:
-        spec = run_feature_selection(train, split_features(train), label, task, cfg.selection).spec
-    except Exception as exc:  # such as a cohort without donors; the other cohorts continue
-        return [], [{"cohort": cohort, "label": label, "model": kind, "task": task, "error": str(exc)[:300]} for kind in kinds]
-    fitted, rows = [], []
-    for kind in kinds:
-        try:
-            fm = fit_one(train, oot, spec, label, kind, task, cfg, cohort)
-        except Exception as exc:  # a failing model is skipped, the rest continue
-            rows.append({"cohort": cohort, "label": label, "model": kind, "error": str(exc)[:300]})
+        return [r.asDict() for r in spark.read.schema(OUTCOME).parquet(f"{run_dir}/*/*/*/outcome").collect()]
+    except AnalysisException as nothing:
+        if nothing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def _train_label(train: DataFrame, oot: DataFrame, cohort: str, label: str, task: str, cfg: TrainConfig, run_dir: str, done: list[dict]) -> list[dict]:
+    """All models of a cohort and label, then their ensemble. A failing model is recorded and the rest go on."""
+    spark = train.sparkSession
+    rows = {r["model"]: r for r in done if (r["cohort"], r["label"]) == (cohort, label)}
+    kinds = list(cfg.classifiers if task == "classification" else cfg.regressors)
+    if all(k in rows for k in [*kinds, ENSEMBLE]):
+        return list(rows.values())
+    sizes = {"n_train": train.count(), "n_oot": oot.count()}
+    spec: FeatureSpec | Exception | None = None
+    for kind in [*kinds, ENSEMBLE]:
+        if kind in rows:
             continue
-        tr, oo = _metrics_row(fm.train_pred, task), _metrics_row(fm.oot_pred, task)
-        key = "roc_auc" if task == "classification" else "rmse"
-        rows.append({"cohort": cohort, "label": label, "model": kind, "task": task, "n_features": len(spec.all),
-                     "train_score": tr[key], "oot_score": oo[key], **{f"oot_{k}": v for k, v in oo.items()}, "error": None})
-        if cfg.save_dir:
-            fm.path = os.path.join(cfg.save_dir, cohort, label, kind, uuid.uuid4().hex)
-            fm.model.save(f"{fm.path}/model")
-            if fm.calibrator:
-                fm.calibrator.save(f"{fm.path}/calibrator")
-        fitted.append(fm)
-    return fitted, rows
-
-
-METRIC_SCHEMA = (
-    "cohort string, label string, model string, task string, n_features int, train_score double, oot_score double, "
-    "oot_n bigint, oot_roc_auc double, oot_pr_auc double, oot_brier double, oot_log_loss double, oot_base_rate double, "
-    "oot_rmse double, oot_r2 double, error string"
-)
-
-
-def metrics_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    cols = [x.split()[0] for x in METRIC_SCHEMA.split(", ")]
-    return spark.createDataFrame([tuple(r.get(k) for k in cols) for r in rows], METRIC_SCHEMA)
+        folder = f"{run_dir}/{cohort}/{label}/{kind}"
+        path = f"{folder}/{uuid.uuid4().hex}"  # an attempt that was cut short leaves its own folder behind
+        row = {"cohort": cohort, "label": label, "model": kind, "task": task, "path": path, **sizes}
+        try:
+            if kind == ENSEMBLE:
+                result = _combine(spark, [rows[k] for k in kinds], task, path)
+                if result is None:
+                    continue
+            else:
+                if spec is None:
+                    try:
+                        spec = run_feature_selection(train, split_features(train), label, task, cfg.selection).spec
+                    except Exception as error:  # such as a cohort without donors: no model can be fitted
+                        spec = error
+                if isinstance(spec, Exception):
+                    raise spec
+                result = fit_one(train, oot, spec, label, kind, task, cfg, path)
+            row |= result
+        except Exception as error:
+            row["error"] = f"{type(error).__name__}: {error}"[:300]
+        metrics_frame(spark, [row]).coalesce(1).write.parquet(f"{folder}/outcome")
+        rows[kind] = row
+    return list(rows.values())
 
 
 def train_cohort_models(spark: SparkSession, train: DataFrame, oot: DataFrame, labels: Mapping[str, str],
-                        cohorts: Mapping[str, Mapping[str, Any]], cfg: TrainConfig) -> tuple[DataFrame, list[FittedModel]]:
-    """Every (cohort, label, model): metrics table, with the best model per cohort and label marked."""
-    all_rows, all_fitted = [], []
-    for cohort, spec in cohorts.items():
-        tr, oo = co.apply_cohort(train, spec), co.apply_cohort(oot, spec)
-        for label, task in labels.items():
-            fitted, rows = train_single_cohort_model(tr, oo, label, task, cfg, cohort)
-            all_fitted += fitted
-            all_rows += rows
-    metrics = metrics_frame(spark, all_rows)
-    return metrics, all_fitted
-
-
-def write_predictions(fitted: Sequence[FittedModel], path: str) -> None:
-    """Predictions of every model and split, partitioned by label, cohort, model and split."""
-    frames = []
-    for fm in fitted:
-        for split, pred in (("train", fm.train_pred), ("oot", fm.oot_pred)):
-            frames.append(pred.withColumn("label", F.lit(fm.label)).withColumn("cohort", F.lit(fm.cohort))
-                          .withColumn("model", F.lit(fm.kind)).withColumn("split", F.lit(split)))
-    if not frames:
-        return
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    out.write.mode("overwrite").partitionBy("label", "cohort", "model", "split").parquet(path)
+                        cohorts: Mapping[str, Mapping[str, Any]], cfg: TrainConfig) -> DataFrame:
+    """Train every model of every cohort and label; one row per model, and per ensemble where one was made."""
+    run_dir = cfg.run_dir or scratch_path(spark, f"cohort-run-{uuid.uuid4().hex}")
+    done = finished(spark, run_dir)
+
+    def one(item: tuple[str, str]) -> list[dict]:
+        cohort, label = item
+        rows = [co.apply_cohort(df, cohorts[cohort]) for df in (train, oot)]
+        return _train_label(*rows, cohort, label, labels[label], cfg, run_dir, done)
+
+    with ThreadPoolExecutor(cfg.parallelism) as pool:
+        found = list(pool.map(one, [(cohort, label) for cohort in cohorts for label in labels]))
+    return metrics_frame(spark, [row for rows in found for row in rows])
+
+
+def run_report(metrics: DataFrame) -> DataFrame:
+    """A finished run as one row per model: scores, which model to use, and from which score on a donor is worth contacting.
+
+    For each chosen classifier its lift table and thresholds are written next to its predictions.
+    """
+    spark = metrics.sparkSession
+    fitted = metrics.where(c("error").isNull())
+    chosen = {(r["cohort"], r["label"]): r["best_model"] for task in ("classification", "regression")
+              for r in select_best_model(fitted.where(c("task") == task), task).collect()}
+    rows = []
+    for r in metrics.collect():
+        best = chosen.get((r["cohort"], r["label"])) == r["model"] and r["error"] is None
+        cuts: dict[str, float] = {}
+        if best and r["task"] == "classification":
+            scored = spark.read.parquet(f"{r['path']}/predictions/split=oot").withColumnRenamed("predicted", "score")
+            ev.lift_table(scored).coalesce(1).write.mode("overwrite").parquet(f"{r['path']}/lift")
+            thresholds = ev.optimize_thresholds(ev.threshold_curve(scored))
+            thresholds.coalesce(1).write.mode("overwrite").parquet(f"{r['path']}/thresholds")
+            cuts = {x["objective"]: x["threshold"] for x in thresholds.collect()}
+        failed = r["error"] is not None
+        rows.append((r["cohort"], r["label"], r["model"], "failed" if failed else "fitted", r["n_train"], r["n_oot"],
+                     None if failed else r["train_score"], None if failed else r["oot_score"], int(best), cuts.get("f1"), cuts.get("profit")))
+    return spark.createDataFrame(rows, "cohort string, label string, model string, status string, n_train bigint, n_oot bigint, "
+                                       "train_metric double, oot_metric double, is_best int, f1_threshold double, profit_threshold double")
 
 
 def batch_score(spark: SparkSession, model_path: str, features_path: str, snapshot: DataFrame, task: str,

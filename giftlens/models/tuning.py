@@ -8,15 +8,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from giftlens.models.pipeline import FeatureSpec, build_model_pipeline, label_spread, score
+from giftlens.models.boosting import NO_FOLD, Fit, Trainer
+from giftlens.models.linear_search import cross_validate
+from giftlens.models.pipeline import BOOSTED, FeatureSpec, build_model_pipeline, estimator, label_spread, preprocessing_stages, score
 from giftlens.models.tasks import RARE_PREVALENCE, SMALL_COHORT, SPARSE_NONZERO
 
 c = F.col
@@ -31,10 +31,11 @@ BOOSTING_GRIDS: dict[str, dict[str, list]] = {
     "sparse": {"maxIter": [100, 200], "maxDepth": [3, 4], "stepSize": [0.03, 0.05], "minInstancesPerNode": [50]},
     "default": {"maxIter": [100, 200], "maxDepth": [3, 4, 5], "stepSize": [0.03, 0.1], "minInstancesPerNode": [100]},
 }
+BOOSTING_DEFAULTS = {"maxIter": 1000, "maxDepth": 4, "stepSize": 0.03, "minInstancesPerNode": 20}
 LINEAR_GRIDS: dict[str, dict[str, list]] = {
     "logreg": {"regParam": [0.0001, 0.001, 0.01, 0.1]},
     "ridge": {"regParam": [0.0001, 0.001, 0.01, 0.1]},
-    "tweedie": {"regParam": [0.0001, 0.001, 0.01]},
+    "tweedie": {"regParam": [0.0001, 0.001, 0.01, 0.1, 1.0]},
 }
 
 
@@ -64,51 +65,101 @@ def fold_column(df: DataFrame, key: str = "donor_id", folds: int = FOLDS, seed:
     return df.withColumn(out, F.pmod(F.xxhash64(c(key), F.lit(seed)), F.lit(folds)).cast("int"))
 
 
-def evaluator(task: str, label: str, prediction: str = "predicted"):
-    if task == "classification":
-        return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction",
-                                             metricName="areaUnderROC", numBins=0)
-    return RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="mse")
+def fit_model(train: DataFrame, spec: FeatureSpec, label: str, kind: str, params: dict | None = None,
+              weight_col: str | None = None) -> PipelineModel:
+    """Fit one model with given settings; rows without a label are left out."""
+    data = train.where(c(label).isNotNull()).withColumn(label, c(label).cast("double"))
+    if kind not in BOOSTED:
+        return build_model_pipeline(kind, spec, label, data.count(), params, weight_col, label_spread(kind, data, label)).fit(data)
+    steps = Pipeline(stages=preprocessing_stages(spec)).fit(data)
+    fit = _tree_fit(label, "regression" if kind == "lgbm_regressor" else "classification", BOOSTING_DEFAULTS | (params or {}), weight_col)
+    with Trainer(steps.transform(data), [label], [weight_col] if weight_col else []) as trainer:
+        return PipelineModel([*steps.stages, trainer.model(fit, trainer.fit([fit])[0])])
 
 
 @dataclass
 class SearchResult:
-    model: PipelineModel
+    """The best settings with their mean scores over the folds, and models fitted with them.
+
+    ``model`` is fitted on all rows. ``without_first`` is fitted on all rows outside fold 0, for calibration on that fold.
+    Each is None unless it was asked for.
+    """
+
     best_params: dict
     cv_scores: list[tuple[dict, float]]
+    model: PipelineModel | None = None
+    without_first: PipelineModel | None = None
+
+
+def grid_points(grid: dict[str, list], n_iter: int | None = None) -> list[dict]:
+    """All combinations of a grid, or ``n_iter`` of them drawn with a fixed seed."""
+    points = [dict(zip(grid, v)) for v in itertools.product(*grid.values())]
+    return random.Random(SEED).sample(points, n_iter) if n_iter is not None and n_iter < len(points) else points
 
 
 def run_cv_grid_search(train: DataFrame, spec: FeatureSpec, label: str, kind: str, task: str,
                        grid: dict[str, list] | None = None, n_iter: int | None = None, folds: int = FOLDS,
-                       weight_col: str | None = None, parallelism: int = 4) -> SearchResult:
-    """Five-fold CV (seeded hash folds) over the grid; AUC or -MSE; the best is refit on all rows."""
-    n = train.count()
-    pipe: Pipeline = build_model_pipeline(kind, spec, label, n, weight_col=weight_col,
-                                          label_std=label_spread(kind, train, label))
-    est = pipe.getStages()[-1]
+                       weight_col: str | None = None, refit: bool = True, hold_out: bool = False) -> SearchResult:
+    """Five-fold CV (seeded hash folds) over the grid by AUC or -MSE, all folds and points together.
+
+    Rows are prepared once, with fills and scales of all training rows. With ``refit`` the best settings are fitted
+    on all rows, with ``hold_out`` also on those outside fold 0.
+    """
     grid = grid if grid is not None else adaptive_grid(kind, data_profile(train, label, task)[0])
-    combos = [dict(zip(grid, v)) for v in itertools.product(*grid.values())] if grid else [{}]
-    if n_iter is not None and n_iter < len(combos):
-        combos = random.Random(SEED).sample(combos, n_iter)
-    builder = ParamGridBuilder()
-    maps = []
-    for combo in combos:
-        maps.append({est.getParam(k): v for k, v in combo.items()})
-    if not maps or maps == [{}]:
-        maps = builder.build()
-    data = fold_column(train, folds=folds).withColumn(label, c(label).cast("double")).persist()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator(task, label),
-                        foldCol="fold", numFolds=folds, parallelism=parallelism, seed=SEED)
+    points = grid_points(grid, n_iter)
+    data = fold_column(train.where(c(label).isNotNull()), folds=folds).withColumn(label, c(label).cast("double"))
+    steps = Pipeline(stages=preprocessing_stages(spec)).fit(data)
+    columns = [x for x in ("donor_id", label, "fold", weight_col) if x]
+    prepared = steps.transform(data).select(*columns, "features").persist()
+    wanted = {"model": NO_FOLD} if refit else {}
+    wanted |= {"without_first": 0} if hold_out else {}
     try:
-        cv_model = cv.fit(data)
+        if kind in BOOSTED:
+            return _search_trees(prepared, steps, label, task, points, folds, weight_col, wanted)
+        scores = cross_validate(prepared, label, kind, [p["regParam"] for p in points], folds)
+        best = _best(points, scores)
+        fitted = {}
+        for name, without in wanted.items():
+            rows = prepared.where(c("fold") != without)
+            last = estimator(kind, label, rows.count(), best, label_std=label_spread(kind, rows, label))
+            fitted[name] = PipelineModel([*steps.stages, last.fit(rows)])
+        return SearchResult(best, list(zip(points, scores)), **fitted)
     finally:
-        data.unpersist()
-    metrics = list(cv_model.avgMetrics)
-    if task == "regression":
-        metrics = [-m for m in metrics]
-    scores = [({k.name: v for k, v in pm.items()}, m) for pm, m in zip(maps, metrics)]
-    best = max(range(len(scores)), key=lambda i: scores[i][1])
-    return SearchResult(cv_model.bestModel, scores[best][0], scores)
+        prepared.unpersist()
+
+
+def _best(points: list[dict], scores: list[float]) -> dict:
+    return points[max(range(len(points)), key=lambda i: (scores[i] == scores[i], scores[i]))]
+
+
+def _tree_fit(label: str, task: str, p: dict, weight_col: str | None, without: int = NO_FOLD) -> Fit:
+    return Fit(label, task == "classification", p["maxIter"], p["maxDepth"], p["stepSize"], p["minInstancesPerNode"], weight_col, without)
+
+
+def _search_trees(prepared: DataFrame, steps: PipelineModel, label: str, task: str, points: list[dict], folds: int,
+                  weight_col: str | None, wanted: dict[str, int]) -> SearchResult:
+    """Points that differ only in the number of trees share one model, judged after each of these numbers."""
+    shared: dict[tuple, list[int]] = {}
+    for p in points:
+        shared.setdefault((p["maxDepth"], p["stepSize"], p["minInstancesPerNode"]), []).append(p["maxIter"])
+    settings = [(dict(zip(("maxDepth", "stepSize", "minInstancesPerNode"), k)), stops, f) for k, stops in shared.items() for f in range(folds)]
+    fits = [_tree_fit(label, task, p | {"maxIter": max(stops)}, weight_col, f) for p, stops, f in settings]
+    with Trainer(prepared, [label], [weight_col] if weight_col else [], "fold") as trainer:
+        forests = trainer.fit(fits)
+        by_point: dict[tuple, list[float]] = {}
+        for (p, stops, _), values in zip(settings, trainer.held_out_scores(fits, forests, [stops for _, stops, _ in settings])):
+            for stop, value in zip(stops, values):
+                by_point.setdefault((*p.values(), stop), []).append(value)
+        mean = lambda v: sum(v) / len(v)
+        scores = [mean(by_point[p["maxDepth"], p["stepSize"], p["minInstancesPerNode"], p["maxIter"]]) for p in points]
+        best = _best(points, scores)
+        fitted = {}
+        for name, without in wanted.items():
+            fit = _tree_fit(label, task, best, weight_col, without)
+            # the search has grown these trees already if they leave a fold out
+            same = [forest for f, forest in zip(fits, forests) if (f.depth, f.step, f.min_rows, f.without) == (fit.depth, fit.step, fit.min_rows, without)]
+            fitted[name] = PipelineModel([*steps.stages, trainer.model(fit, same[0] if same else trainer.fit([fit])[0])])
+    return SearchResult(best, list(zip(points, scores)), **fitted)
 
 
 # ---------------------------------------------------------------- calibration
@@ -157,8 +208,7 @@ def calibrate_model(train: DataFrame, spec: FeatureSpec, label: str, kind: str,
     """Fit on the training rows outside one fold and calibrate on that held-out fold."""
     data = fold_column(train).withColumn(label, c(label).cast("double"))
     fit_rows, cal_rows = data.where(c("fold") != holdout_fold), data.where(c("fold") == holdout_fold)
-    model = build_model_pipeline(kind, spec, label, fit_rows.count(), params, weight_col,
-                                 label_spread(kind, fit_rows, label)).fit(fit_rows)
+    model = fit_model(fit_rows, spec, label, kind, params, weight_col)
     cal = fit_calibrator(score(model, cal_rows, "classification"), label, method)
     return model, cal
 
@@ -171,8 +221,7 @@ def cross_validated_calibration(train: DataFrame, apply_to: DataFrame, spec: Fea
     cols = []
     for k in range(folds):
         fit_rows, cal_rows = data.where(c("fold") != k), data.where(c("fold") == k)
-        model = build_model_pipeline(kind, spec, label, fit_rows.count(), params, weight_col,
-                                 label_spread(kind, fit_rows, label)).fit(fit_rows)
+        model = fit_model(fit_rows, spec, label, kind, params, weight_col)
         cal = fit_calibrator(score(model, cal_rows, "classification"), label)
         scored = score(model, out, "classification", f"_raw{k}")
         scored = cal.apply(scored, f"_raw{k}", f"_cal{k}")

@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 from giftlens.models import ensemble as ens
 from giftlens.models import explain as xp
 from giftlens.models import tuning
-from giftlens.models.pipeline import FeatureSpec, balanced_weights, build_model_pipeline, feature_names, label_spread, score, split_features
+from giftlens.models.pipeline import FeatureSpec, balanced_weights, feature_names, score, split_features
 from giftlens.models.selection import SelectionConfig, drop_empty, importance_cut, run_feature_selection, tree_importances
 from giftlens.models.training import (
+    ENSEMBLE,
     TrainConfig,
     batch_score,
     cohort_pivot,
     cohort_summary,
     predictions,
+    run_report,
     save_feature_list,
     train_cohort_models,
-    write_predictions,
 )
 from giftlens.operators import cohorts as co
 from giftlens.operators import evaluation as ev
@@ -80,8 +81,7 @@ def _fit(spark: SparkSession, root: str, kind: str, label: str, params: dict | N
         train, oot = modeling_snapshots(spark, root)
         spec = _spec(train)
         data, wcol = (balanced_weights(train, label), "class_weight") if weighted else (train, None)
-        data = data.withColumn(label, c(label).cast("double"))
-        model = build_model_pipeline(kind, spec, label, data.count(), params, wcol, label_spread(kind, data, label)).fit(data)
+        model = tuning.fit_model(data, spec, label, kind, params, wcol)
         _MODELS[key] = (model, spec, train, oot)
     return _MODELS[key]
 
@@ -124,7 +124,7 @@ EXPLAIN_TREES = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "minInstancesPe
 
 
 def propensity_boosted_model(spark: SparkSession, root: str) -> DataFrame:
-    """Boosted trees (1,000 x depth 4, rate 0.03, leaves >= 300 rows, balanced class weights)."""
+    """Boosted trees (1,000 of depth 4, rate 0.03, leaves of 20 rows or more, balanced class weights)."""
     out = _oot_predictions(spark, root, "lgbm", PROPENSITY_LABEL, BOOSTED_SETTINGS, weighted=True)
     model, spec, _, _ = _fit(spark, root, "lgbm", PROPENSITY_LABEL, BOOSTED_SETTINGS, True)
     names = feature_names(model, spec)
@@ -195,8 +195,8 @@ def cross_validated_calibration(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_metrics(spark: SparkSession, root: str, task: str) -> DataFrame:
     """Scores of all models that the cohort run fitted for ``task``."""
-    metrics, _ = _cohort_run(spark, root)
-    return metrics.where((c("task") == task) & c("error").isNull()).select(
+    single = c("error").isNull() & (c("model") != ENSEMBLE)
+    return _cohort_run(spark, root).where((c("task") == task) & single).select(
         "cohort", "label", "model", "task", "train_score", "oot_score", "oot_roc_auc", "oot_r2")
 
 
@@ -218,28 +218,33 @@ def best_model_selection(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cohort training, scoring, summaries
 
-def _cohort_run(spark: SparkSession, root: str):
-    """(metrics, fitted models) of every default cohort, label and model kind, each tuned over its whole grid."""
+def _cohort_run(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of every default cohort, label and model kind, each tuned over its whole grid, and of their ensembles."""
     key = _key(spark, root, "cohort_run")
     if key not in _MODELS:
         train, oot = modeling_snapshots(spark, root)
-        cfg = TrainConfig(save_dir=_model_dir(spark, root, "cohorts"))
         labels = {PROPENSITY_LABEL: "classification", REVENUE_LABEL: "regression"}
-        metrics, fitted = train_cohort_models(spark, train, oot, labels, co.DEFAULT_COHORTS, cfg)
-        metrics = metrics.checkpoint(eager=True)
-        write_predictions(fitted, _model_dir(spark, root, "cohort_predictions"))
-        _MODELS[key] = (metrics, fitted)
+        _MODELS[key] = train_cohort_models(spark, train, oot, labels, co.DEFAULT_COHORTS, TrainConfig())
     return _MODELS[key]
 
 
 def train_cohort_models_job(spark: SparkSession, root: str) -> DataFrame:
-    metrics, _ = _cohort_run(spark, root)
-    return metrics
+    """The models of every cohort and label with their scores and where each is saved."""
+    return _cohort_run(spark, root)
+
+
+MODEL_NAMES = {"logreg": "logistic", "lgbm": "boosted", "lgbm_regressor": "boosted"}
+
+
+def cohort_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which model to use for each cohort and label, and from which score on a donor is worth contacting."""
+    report = run_report(_cohort_run(spark, root))
+    return report.replace(MODEL_NAMES, subset=["model"])
 
 
 def cohort_model_summary(spark: SparkSession, root: str) -> DataFrame:
     """Metrics and best model per cohort and label, with each model's AUC or R² in all cohorts."""
-    metrics, _ = _cohort_run(spark, root)
+    metrics = _cohort_run(spark, root)
     parts = []
     for task in ("classification", "regression"):
         rows = metrics.where(c("task") == task)

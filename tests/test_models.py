@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from giftlens.models import explain as xp
@@ -50,15 +51,13 @@ def test_logistic_learns_planted_signal_and_survives_save(spark, planted, tmp_pa
 @pytest.mark.parametrize("method", ["isotonic", "sigmoid"])
 def test_saved_model_and_calibrator_give_the_written_predictions(spark, planted, tmp_path, method):
     spec = FeatureSpec(("x1", "x2"), ("cat",))
-    cfg = training.TrainConfig(tune=False, calibration_method=method)
-    fitted = training.fit_one(planted, planted, spec, "y", "logreg", "classification", cfg)
-    fitted.model.save(str(tmp_path / "model"))
-    fitted.calibrator.save(str(tmp_path / "calibrator"))
-    training.save_feature_list(spark, spec, str(tmp_path / "features"))
-    again = training.batch_score(spark, str(tmp_path / "model"), str(tmp_path / "features"), planted, "classification",
-                                 str(tmp_path / "calibrator"))
-    written = {r.donor_id: r.predicted for r in fitted.oot_pred.collect()}
+    cfg = training.TrainConfig(calibration_method=method, grids={"logreg": {"regParam": [0.01]}})
+    path = str(tmp_path / "run")
+    row = training.fit_one(planted, planted, spec, "y", "logreg", "classification", cfg, path)
+    again = training.batch_score(spark, f"{path}/model", f"{path}/features", planted, "classification", f"{path}/calibrator")
+    written = {r.donor_id: r.predicted for r in spark.read.parquet(f"{path}/predictions/split=oot").collect()}
     assert {r.donor_id: r.score for r in again.collect()} == pytest.approx(written)
+    assert row["train_score"] == row["oot_score"] > 0.8
 
 
 def test_unseen_level_encodes_as_zeros(spark, planted):
@@ -159,7 +158,7 @@ def cohort_run(spark, planted, monkeypatch):
 
     def train(spark, train, oot, labels, cohorts, cfg):
         asked.update(labels=labels, cohorts=cohorts, cfg=cfg)
-        return training.metrics_frame(spark, _metric_rows(cohorts)), []
+        return training.metrics_frame(spark, _metric_rows(cohorts))
 
     monkeypatch.setattr(modeling_jobs, "_MODELS", {})
     monkeypatch.setattr(modeling_jobs, "modeling_snapshots", lambda spark, root: (planted, planted))
@@ -170,7 +169,7 @@ def cohort_run(spark, planted, monkeypatch):
 def test_cohort_run_trains_and_summarises_everything(spark, cohort_run):
     summary = modeling_jobs.cohort_model_summary(spark, "made-up").collect()
     cfg = cohort_run["cfg"]
-    assert cohort_run["cohorts"] == co.DEFAULT_COHORTS and cfg.tune and cfg.n_iter is None and not cfg.params
+    assert cohort_run["cohorts"] == co.DEFAULT_COHORTS and cfg.n_iter is None and not cfg.grids
     assert cfg.selection == SelectionConfig() and set(cfg.regressors) == {"ridge", "lgbm_regressor", "tweedie"}
     best = {(r.cohort, r.label): r.model for r in summary if r.is_best}
     assert best == {(x, label): model for x in co.DEFAULT_COHORTS for label, model in (
@@ -179,8 +178,48 @@ def test_cohort_run_trains_and_summarises_everything(spark, cohort_run):
 
 def test_a_cohort_without_donors_is_recorded(spark, planted):
     labels, cohorts = {"y": "classification"}, {"nobody": {"x1": {"operator": ">", "value": 1e9}}}
-    metrics, fitted = training.train_cohort_models(spark, planted, planted, labels, cohorts, training.TrainConfig())
-    assert not fitted and [(r.model, r.error is not None) for r in metrics.collect()] == [("logreg", True), ("lgbm", True)]
+    metrics = training.train_cohort_models(spark, planted, planted, labels, cohorts, training.TrainConfig())
+    assert [(r.model, r.error is not None) for r in metrics.collect()] == [("logreg", True), ("lgbm", True)]
+    report = training.run_report(metrics).collect()
+    assert [(r.status, r.n_train, r.oot_metric, r.is_best) for r in report] == [("failed", 0, None, 0)] * 2
+
+
+SMALL_RUN = {  # one point for each kind keeps the test short
+    "logreg": {"regParam": [0.001]}, "ridge": {"regParam": [0.001]}, "tweedie": {"regParam": [0.1]},
+    "lgbm": {"maxIter": [10], "maxDepth": [2], "stepSize": [0.1], "minInstancesPerNode": [20]},
+    "lgbm_regressor": {"maxIter": [10], "maxDepth": [2], "stepSize": [0.1], "minInstancesPerNode": [20]},
+}
+
+
+def test_a_stopped_run_goes_on_without_fitting_a_model_twice(spark, planted, tmp_path, monkeypatch):
+    revenue = (F.col("y") * 10 + F.coalesce("x1", F.lit(0.0)) + 5).alias("label_revenue")
+    train = planted.select("donor_id", "x1", "x2", "cat", F.col("y").alias("label_y"), revenue)
+    cfg = training.TrainConfig(grids=SMALL_RUN, run_dir=str(tmp_path / "run"), parallelism=1,
+                               selection=SelectionConfig(importance_trees=5, min_features=2))
+    run = lambda: training.train_cohort_models(
+        spark, train, train, {"label_y": "classification", "label_revenue": "regression"}, {"all": {}}, cfg).collect()
+    fit_one, fitted = training.fit_one, []
+
+    def stopping(*args):
+        fitted.append(args[3:5])
+        if len(fitted) == 3:
+            raise KeyboardInterrupt  # as when the run is cancelled
+        return fit_one(*args)
+
+    monkeypatch.setattr(training, "fit_one", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        run()
+    rows = {(r.label, r.model): r for r in run()}
+    kinds = [("label_y", "logreg"), ("label_y", "lgbm"), *(("label_revenue", k) for k in ("ridge", "lgbm_regressor", "tweedie"))]
+    assert sorted(fitted) == sorted([*kinds, fitted[2]])  # only the interrupted model was started again
+    assert set(kinds) <= set(rows) and not any(r.error for r in rows.values())
+    assert run() and len(fitted) == 6
+    report = training.run_report(training.metrics_frame(spark, [r.asDict() for r in rows.values()])).collect()
+    best = {r.label: r for r in report if r.is_best}
+    assert len(best) == 2 and best["label_y"].oot_metric > 0.8
+    assert best["label_y"].f1_threshold is not None and best["label_revenue"].profit_threshold is None
+    lift = spark.read.parquet(rows["label_y", best["label_y"].model].path + "/lift")
+    assert lift.agg(F.sum("n")).first()[0] == 400
 
 
 def test_best_model_and_ensemble_of_every_cohort_and_label(spark, cohort_run):
@@ -193,22 +232,37 @@ def test_best_model_and_ensemble_of_every_cohort_and_label(spark, cohort_run):
 
 
 def test_grid_search_tries_the_whole_grid_of_the_data_profile(spark, planted, monkeypatch):
-    class NoFits:
-        """Stands in for cross-validation: the first point is best."""
-
-        def __init__(self, estimatorParamMaps, **_):
-            self.avgMetrics, self.bestModel = [1.0] + [0.5] * (len(estimatorParamMaps) - 1), None
-
-        def fit(self, data):
-            return self
-
     train = planted.withColumnRenamed("y", modeling_jobs.PROPENSITY_LABEL)
     monkeypatch.setattr(modeling_jobs, "modeling_snapshots", lambda spark, root: (train, train))
     monkeypatch.setattr(modeling_jobs, "_spec", lambda train: FeatureSpec(("x1", "x2"), ("cat",)))
-    monkeypatch.setattr(tuning, "CrossValidator", NoFits)
     tried = modeling_jobs.cv_grid_search(spark, "made-up").collect()
     grid = tuning.BOOSTING_GRIDS["small"]
     assert {r.params for r in tried} == {str(sorted(zip(grid, values))) for values in itertools.product(*grid.values())}
+    assert sum(r.is_best for r in tried) == 1 and max(r.mean_cv_auc for r in tried) > 0.8
+
+
+@pytest.mark.parametrize("kind", ["logreg", "ridge", "tweedie"])
+def test_joint_search_scores_like_separate_mllib_fits(spark, planted, kind):
+    """Every fold and penalty fitted on its own by MLlib, on the same prepared rows."""
+    from pyspark.ml import Pipeline
+    from giftlens.models.linear_search import cross_validate
+    from giftlens.models.pipeline import estimator, label_spread, preprocessing_stages
+
+    data = tuning.fold_column(planted, folds=3).withColumn("y", F.col("y") * (1.0 if kind == "logreg" else 7.5))
+    rows = Pipeline(stages=preprocessing_stages(FeatureSpec(("x1", "x2"), ("cat",)))).fit(data).transform(data).cache()
+    penalties, expected = [0.001, 0.3], []
+    for penalty in penalties:
+        scores = []
+        for k in range(3):
+            fit_on, held = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
+            model = estimator(kind, "y", 1, {"regParam": penalty}).fit(fit_on)
+            if kind == "logreg":
+                scored = model.transform(held).select(F.element_at(vector_to_array("probability"), 2).alias("score"), F.col("y").alias("actual"), "donor_id")
+                scores.append(ev.classification_metrics(scored).first().roc_auc)
+            else:
+                scores.append(-model.transform(held).agg(F.avg((F.col("prediction") - F.col("y")) ** 2)).first()[0])
+        expected.append(sum(scores) / 3)
+    assert cross_validate(rows, "y", kind, penalties, 3) == pytest.approx(expected, rel=2e-3)
 
 
 def test_explained_model_has_a_hundred_trees(spark, planted, monkeypatch):
