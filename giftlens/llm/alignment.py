@@ -23,7 +23,9 @@ from giftlens.llm import vocabularies
 from giftlens.llm.batches import slices
 
 #: Bytes of text that a worker aligns at once; a longer text is aligned alone.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
+#: Words that a worker remembers for each side.
+KNOWN_WORDS = 100_000
 
 _IDS = "array<int>"
 ALIGNED = f"doc_id long, a_ids {_IDS}, b_ids {_IDS}, a_sizes {_IDS}, b_sizes {_IDS}"
@@ -59,7 +61,8 @@ def align(docs: DataFrame, byte_level_json: str, piece_model: bytes) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast((byte_level_json, piece_model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = vocabularies.byte_level(shared.value[0], spaced=True), vocabularies.word_pieces(shared.value[1])
+        sides = (vocabularies.byte_level(shared.value[0], True, KNOWN_WORDS),
+                 vocabularies.word_pieces(shared.value[1], KNOWN_WORDS))
         for batch in slices(batches, 1, SLICE_BYTES):
             texts = batch.column(1).to_pylist()
             coded = [side.encode([t or "" for t in texts]) for side in sides]
@@ -97,7 +100,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """``a_id``, ``b_id``, ``n_links`` in the whole corpus, and ``best``: no other A id is linked with this B id more often."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0, SLICE_BYTES):
             pairs, n = np.unique(_linked_ids(batch), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array((pairs >> 32).astype("int32")), pa.array(pairs.astype("int32")), pa.array(n)],
                                              ["a_id", "b_id", "n"])

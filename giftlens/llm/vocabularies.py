@@ -14,7 +14,7 @@ import re
 
 import numpy as np
 
-#: Words that one worker remembers for each vocabulary.
+#: Words that one worker remembers for a vocabulary unless told otherwise.
 KNOWN_WORDS = 250_000
 #: A space between two visible characters. U+180E is white space in older character tables only.
 _BORDER = re.compile(r"(?<=[^\s᠎]) (?=[^\s᠎])")
@@ -33,10 +33,10 @@ class Vocabulary:
     text if ``spaced``, which makes ids of both kinds of tokenizer cover the same bytes.
     """
 
-    def __init__(self, token_bytes: list[bytes], encode_batch, by_word: bool, spaced: bool):
+    def __init__(self, token_bytes: list[bytes], encode_batch, by_word: bool, spaced: bool, known_words: int):
         self.token_bytes = token_bytes
         self.sizes = np.array([len(t) for t in token_bytes], dtype=np.int64)
-        self._encode_batch, self._by_word, self._spaced = encode_batch, by_word, spaced
+        self._encode_batch, self._by_word, self._spaced, self._room = encode_batch, by_word, spaced, known_words
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = self._first if spaced else {}
 
@@ -64,7 +64,7 @@ class Vocabulary:
         return new
 
     def _forget(self, known: dict[str, bytes], new: list[str]) -> None:
-        if len(known) > KNOWN_WORDS:
+        if len(known) > self._room:
             for word in new:
                 del known[word]
 
@@ -77,7 +77,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 @functools.lru_cache(maxsize=2)  # a worker keeps its words from task to task
-def byte_level(saved: str, spaced: bool = False) -> Vocabulary:
+def byte_level(saved: str, spaced: bool = False, known_words: int = KNOWN_WORDS) -> Vocabulary:
     """A byte-level BPE tokenizer from the text of its JSON file; special tokens in texts are plain text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread for each Spark task
     from tokenizers import Tokenizer
@@ -92,11 +92,11 @@ def byte_level(saved: str, spaced: bool = False) -> Vocabulary:
     by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
                and parts.get("normalizer") is None)
     batch = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return Vocabulary(token_bytes, batch, by_word, spaced)
+    return Vocabulary(token_bytes, batch, by_word, spaced, known_words)
 
 
 @functools.lru_cache(maxsize=2)
-def word_pieces(saved: bytes) -> Vocabulary:
+def word_pieces(saved: bytes, known_words: int = KNOWN_WORDS) -> Vocabulary:
     """A sentencepiece model, which puts a space before each text itself."""
     from sentencepiece import SentencePieceProcessor
 
@@ -105,7 +105,7 @@ def word_pieces(saved: bytes) -> Vocabulary:
     token_bytes = [bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode()
                    for i, n in enumerate(names)]
     by_word = model.encode("a", out_type=str)[0].startswith("▁") and not any("▁" in n.lstrip("▁") for n in names)
-    return _Pieces(token_bytes, lambda texts: model.encode(texts, num_threads=1), by_word, True)
+    return _Pieces(token_bytes, lambda texts: model.encode(texts, num_threads=1), by_word, True, known_words)
 
 
 class _Pieces(Vocabulary):

@@ -89,10 +89,9 @@ def test_alignment_of_an_empty_table(docs, tokenizers):
     assert alignment.describe(aligned, alignment.pair_counts(aligned)).collect() == []
 
 
-def test_words_are_forgotten_without_changing_tokens(tokenizers, monkeypatch):
-    monkeypatch.setattr(vocabularies, "KNOWN_WORDS", 5)
+def test_words_are_forgotten_without_changing_tokens(tokenizers):
     texts = [t for t in TEXTS if t] * 2
-    got = vocabularies.byte_level(tokenizers[0])
+    got = vocabularies.byte_level(tokenizers[0], known_words=5)
     for part in (texts[:9], texts[9:]):
         assert [np.frombuffer(x, "<u4").tolist() for x in got.encode(part)] == [tokenizers[2](t) for t in part]
 
