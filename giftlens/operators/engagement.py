@@ -61,7 +61,7 @@ EMAIL_FEATURE_COLUMNS = [
 def email_feature_group(as_of: dt.date) -> Group:
     """Volume, open and click rates over completed months before T, rate trend and recency."""
     t = lit_date(as_of)
-    past = c("m") < t
+    past = F.add_months("m", 1) <= t
     aggs = [F.count(F.when(past, 1)).alias("_em_hist"), F.max(F.when(past, c("m"))).alias("em_last")]
     finals = []
     for w in (3, 12):
@@ -265,7 +265,7 @@ def sharing_features(share_actions: DataFrame, as_of: dt.date) -> DataFrame:
     calendar rather than by event counts.
     """
     t = lit_date(as_of)
-    months = share_month_counts(share_actions).where(c("m") < t)
+    months = share_month_counts(share_actions).where(F.add_months("m", 1) <= t)
     w = Window.partitionBy("donor_id").orderBy("m")
     months = months.withColumn("gap", F.datediff(c("m"), F.lag("m").over(w)).cast("double"))
     in12 = c("m") >= F.add_months(t, -12)

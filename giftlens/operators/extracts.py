@@ -2,8 +2,7 @@
 
 Money is summed once per payment (or charge) id. Payment filters are semi
 and anti joins, which never fan rows out, and attribute joins are on
-unique dimension keys; the gift extract also de-duplicates by payment id
-before summing, so repeated dimension rows can never inflate a sum.
+unique dimension keys. The gift extract itself is in ``warehouse``.
 """
 
 from __future__ import annotations
@@ -26,9 +25,6 @@ PASS_THROUGH_TYPES = ["amazon", "paypal", "check"]
 DAF_CHECK_TYPES = ["DONOR_ADVISED_FUND", "IRA", "CHARIOT_DAF"]
 # Green-giving tiers: (minimum distinct gifts, minimum green amount) over three years.
 GREEN_TIERS = [(8, 100), (4, 200), (2, 500), (1, 1000)]
-# Major-gift statuses that stop marketing email; the first also marks a major donor.
-MAJOR_DONOR_STATUS = "converted to major donor"
-OUTREACH_STATUS = "outreach initiated"
 # Grade bands kept as themselves; NULL becomes '' and anything else 'unknown'.
 GRADE_BANDS = ["Grades PreK-2", "Grades 3-5", "Grades 6-8", "Grades 9-12"]
 
@@ -274,82 +270,3 @@ def site_daily(site_sessions: DataFrame, tracking_users: DataFrame, since: dt.da
         c("project_page_visits_day").cast("bigint"), c("teacher_page_visits_day").cast("bigint"),
         c("search_visits_day").cast("bigint"), c("cart_visits_day").cast("bigint"), c("came_from_campaign").cast("int"),
     )
-
-
-# ---------------------------------------------------------------- gift extract
-
-def _lat_long(lat: Column, lon: Column) -> Column:
-    return F.when(lat.isNotNull() & lon.isNotNull(), F.concat_ws(",", lat.cast("string"), lon.cast("string")))
-
-
-def gift_extract(payments: DataFrame, donor_accounts: DataFrame, projects: DataFrame, subscriptions: DataFrame,
-                 zip_census: DataFrame, big_event_days: DataFrame, as_of: dt.date) -> DataFrame:
-    """The flat gift table for eligible donors: one row per donor, New York day and gift attributes.
-
-    Payments that agree on every attribute merge; their amounts are summed
-    once per payment id. Grant accounts and government-sponsored projects
-    are excluded; the result has the columns snapshots read.
-    """
-    eligible = eligible_donors(payments, donor_accounts, projects, as_of).select("donor_id")
-    p = payments.join(eligible, "donor_id", "left_semi")
-    p = p.join(donor_accounts.where(is_true("grant_account")).select("donor_id"), "donor_id", "left_anti")
-    p = p.join(projects.where(is_true("sponsor_is_government")).select("project_id"), "project_id", "left_anti")
-    status = F.lower(c("major_gift_status"))
-    accounts = donor_accounts.select(
-        "donor_id",
-        F.when(
-            (F.coalesce(c("subscribed_to_marketing_emails"), F.lit(0)) == 1)
-            & ~F.coalesce(F.lower(F.trim(c("do_not_contact"))) == "t", F.lit(False))
-            & ~F.coalesce(status.isin(MAJOR_DONOR_STATUS, OUTREACH_STATUS), F.lit(False)),
-            1).otherwise(0).alias("subscribed_to_marketing_emails"),
-        F.when(is_true("first_cart_is_teacher_referred"), 1).otherwise(0).alias("is_teacher_referred"),
-        F.when(F.coalesce(F.lower(F.trim(c("is_teacher"))) == "yes", F.lit(False)), 1).otherwise(0).alias("is_teacher"),
-        F.when(is_true("has_recurring_donation"), 1).otherwise(0).alias("_has_recurring"),
-        F.when(F.coalesce(status == MAJOR_DONOR_STATUS, F.lit(False)), 1).otherwise(0).alias("major_gift_donor"),
-        F.substring(c("donor_zip"), 1, 5).alias("donor_zip"),
-    )
-    zips = F.broadcast(zip_census.select("zip5", "centroid_lat", "centroid_lon"))
-    big_days = F.broadcast(big_event_days.where(is_true("is_big_event")).select(c("event_date").alias("payment_date")).distinct()
-                           .withColumn("_big", F.lit(1)))
-    proj = projects.select(
-        "project_id", "teacher_id", "school_id", c("category").alias("project_category"),
-        F.when(c("grade").isin(GRADE_BANDS), c("grade")).when(c("grade").isNull(), "").otherwise("unknown").alias("project_grade"),
-        F.substring(c("school_zip"), 1, 5).alias("school_zip"),
-        F.when(c("funded_at").isNotNull() | is_true("is_essentials_list"), 1).otherwise(0).alias("project_got_fully_funded"),
-        c("total_cost").alias("project_total_cost"),
-        F.when(c("essentials_list_id").isNotNull(), 1).otherwise(0).alias("is_classroom_essentials_list"),
-    )
-    g = (
-        p.withColumn("payment_date", local_date("received_at"))
-        .join(accounts, "donor_id", "left")
-        .join(proj, "project_id", "left")
-        .join(big_days, "payment_date", "left")
-    )
-    g = g.join(zips.select(c("zip5").alias("_dz"), c("centroid_lat").alias("_dlat"), c("centroid_lon").alias("_dlon")),
-               zip5(c("donor_zip")) == c("_dz"), "left")
-    g = g.join(zips.select(c("zip5").alias("_sz"), c("centroid_lat").alias("_slat"), c("centroid_lon").alias("_slon")),
-               zip5(c("school_zip")) == c("_sz"), "left")
-    attrs = [
-        "donor_id", "payment_date",
-        F.coalesce(c("_big"), F.lit(0)).alias("payment_on_big_event"),
-        "subscribed_to_marketing_emails", "is_teacher_referred", "is_teacher",
-        F.coalesce(c("_has_recurring"), F.lit(0)).alias("is_monthly_donor"),
-        "major_gift_donor",
-        F.when(c("received_check_type").isin(DAF_CHECK_TYPES), 1).otherwise(0).alias("daf_payment"),
-        "teacher_id", "school_id", "school_zip",
-        _lat_long(c("_slat"), c("_slon")).alias("school_lat_long"),
-        "donor_zip",
-        _lat_long(c("_dlat"), c("_dlon")).alias("donor_lat_long"),
-        "project_category", "project_grade",
-        F.when(F.coalesce(c("donation_type") != "donation", F.lit(False)), 1).otherwise(0).alias("gift_card_purchase"),
-        "project_got_fully_funded", "project_total_cost", "is_classroom_essentials_list",
-        payment_type_recode().alias("payment_type"),
-        F.when(c("is_green"), "t").when(~c("is_green"), "f").alias("is_green_payment"),
-    ]
-    per_payment = g.select("payment_id", "amount", "is_green", *attrs).dropDuplicates(["payment_id"])
-    group_cols = [n for n in per_payment.columns if n not in ("payment_id", "amount", "is_green")]
-    out = per_payment.groupBy(*group_cols).agg(
-        F.sum("amount").cast("double").alias("payment_amount"),
-        F.coalesce(F.sum(F.when(c("is_green"), c("amount"))), F.lit(0)).cast("double").alias("green_payment_amount"),
-    )
-    return out

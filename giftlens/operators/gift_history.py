@@ -429,6 +429,11 @@ def latest_attributes_group() -> Group:
     return Group("latest_attributes", aggs, finals, gate="_n_h")
 
 
+def latest_distance_group() -> Group:
+    """Distance to the school of the latest gift for which both places are known."""
+    return Group("latest_distance", [_latest("_dist").alias("ld_dist")], [("latest_distance_mi", c("ld_dist"), "double")], gate="_n_h")
+
+
 def latest_referral_group() -> Group:
     row = F.max_by(
         F.struct(c("referral_medium").alias("m"), c("referral_source").alias("s"), F.trunc(DATE(), "month").alias("month")),

@@ -12,13 +12,16 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from giftlens.operators import donor_profile as dp
 from giftlens.operators import engagement as en
 from giftlens.operators import extracts as ex
 from giftlens.operators import gift_history as gh
+from giftlens.operators import history_at as ha
 from giftlens.operators import labels as lb
 from giftlens.operators import monthly as mo
+from giftlens.operators import warehouse as wh
 from giftlens.operators.slices import rfm_next90
 from giftlens.operators import cohorts as co
 from giftlens.operators import universe as un
@@ -27,9 +30,11 @@ from giftlens.models import tasks
 from giftlens.plans import snapshot as sn
 from giftlens.session import scratch_path
 from giftlens.sources import Tables, ingest
-from giftlens.sources.tables import table_path
+from giftlens.sources.tables import GIFT_RECORDS, table_path
 from giftlens.streaming import monthly_streams as streams
 
+c = F.col
+
 AS_OF = dt.date(2025, 1, 1)
 TRAIN_AS_OF = dt.date(2024, 1, 1)
 OOT_AS_OF = dt.date(2024, 12, 31)
@@ -63,8 +68,30 @@ def donor_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gift_extract(spark: SparkSession, root: str) -> DataFrame:
+    """All gifts of the donors that qualify, from the raw warehouse tables."""
+    t = _t(spark, root)
+    return wh.gift_extract(t.payments, t.donor_accounts, t.donor_credits, t.projects, t.essentials_lists, t.payment_origins,
+                           t.donations, t.zip_census, t.big_event_days, AS_OF)
+
+
+def donor_status_flags(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return ex.gift_extract(t.payments, t.donor_accounts, t.projects, t.subscriptions, t.zip_census, t.big_event_days, AS_OF)
+    return wh.donor_status_flags(t.donor_accounts, t.donor_credits)
+
+
+def payment_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return wh.payment_attribution(t.payments, t.projects, t.essentials_lists, t.payment_origins)
+
+
+def payment_gift_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return wh.payment_gift_facts(t.payments, t.projects, t.essentials_lists, t.payment_origins, t.donations)
+
+
+def campaign_email_response(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ha.campaign_email_response(t.email_events, t.gift_records)
 
 
 def payment_recodes(spark: SparkSession, root: str) -> DataFrame:
@@ -298,8 +325,36 @@ def snapshot_at_date(spark: SparkSession, root: str) -> DataFrame:
     return sn.build_snapshot(_t(spark, root), AS_OF, ELIGIBILITY_MONTHS)
 
 
+def _written(spark: SparkSession, snapshots: DataFrame) -> str:
+    """Write snapshots to a new folder, one subfolder for each date."""
+    path = scratch_path(spark, f"snapshots-{uuid.uuid4().hex}")
+    sn.write_snapshots(snapshots, path)
+    return path
+
+
 def train_oot_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return sn.train_oot_snapshots(_t(spark, root), TRAIN_AS_OF, OOT_AS_OF, ELIGIBILITY_MONTHS)
+    """The training and the out-of-time snapshot, written together and read back."""
+    both = sn.train_oot_snapshots(_t(spark, root), TRAIN_AS_OF, OOT_AS_OF, ELIGIBILITY_MONTHS)
+    return sn.read_snapshots(spark, _written(spark, both))
+
+
+def snapshot_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of the written snapshot with its column's name and type, so that whole snapshots can be compared."""
+    path = _written(spark, sn.build_snapshot(_t(spark, root), AS_OF, ELIGIBILITY_MONTHS))
+    return sn.snapshot_values(sn.read_snapshots(spark, path, AS_OF))
+
+
+def warehouse_to_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The whole way from raw tables to snapshot: gifts come from the extract, which is written first."""
+    path = scratch_path(spark, f"gift-extract-{uuid.uuid4().hex}")
+    gift_extract(spark, root).write.parquet(path)
+    extract = spark.read.parquet(path)
+    missing = {f.name for f in GIFT_RECORDS} - set(extract.columns) - {"account_credit_amount"}
+    if missing:
+        raise ValueError(f"the gift extract lacks columns that snapshots need: {sorted(missing)}")
+    gifts = extract.select(*[(c(f.name) if f.name in extract.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in GIFT_RECORDS])
+    tables = _t(spark, root).replaced(gift_records=gifts)
+    return sn.snapshot_values(sn.read_snapshots(spark, _written(spark, sn.build_snapshot(tables, AS_OF, ELIGIBILITY_MONTHS)), AS_OF))
 
 
 def model_feature_columns(spark: SparkSession, root: str) -> DataFrame:

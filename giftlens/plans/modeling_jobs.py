@@ -1,8 +1,8 @@
 """Modeling jobs over a folder of source tables: each takes ``(spark, tables_dir)``.
 
-The training (2024-01-01) and out-of-time (2024-12-31) snapshots are built
-once per application and cut from their lineage with a reliable checkpoint
-in the shared checkpoint folder; fitted models are kept for the rest of the
+The training (2024-01-01) and out-of-time (2024-12-31) snapshots are written
+once per application below the shared checkpoint folder and read from there,
+one date at a time; fitted models are kept for the rest of the
 application, so the jobs below share them instead of refitting.
 Models and predictions are written under that folder as well.
 """
@@ -35,9 +35,8 @@ from giftlens.models.training import (
 from giftlens.operators import cohorts as co
 from giftlens.operators import evaluation as ev
 from giftlens.plans import snapshot as sn
-from giftlens.plans.jobs import OOT_AS_OF, TRAIN_AS_OF
+from giftlens.plans.jobs import OOT_AS_OF, TRAIN_AS_OF, train_oot_snapshots
 from giftlens.session import scratch_path
-from giftlens.sources import Tables
 
 c = F.col
 
@@ -58,13 +57,16 @@ def modeling_snapshots(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     """(training rows, out-of-time rows), materialized once per application."""
     key = _key(spark, root)
     if key not in _SNAPSHOTS:
-        both = sn.train_oot_snapshots(Tables(spark, root), TRAIN_AS_OF, OOT_AS_OF)
-        scratch_path(spark, "snapshots")
-        _SNAPSHOTS[key] = both.checkpoint(eager=True)
+        _SNAPSHOTS[key] = train_oot_snapshots(spark, root)
     both = _SNAPSHOTS[key]
     return both.where(c("as_of") == F.lit(TRAIN_AS_OF)), both.where(c("as_of") == F.lit(OOT_AS_OF))
 
 
+def snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Which model features changed between the training and the out-of-time snapshot."""
+    return sn.feature_drift(*modeling_snapshots(spark, root))
+
+
 def _spec(train: DataFrame) -> FeatureSpec:
     return drop_empty(train, split_features(train))
 

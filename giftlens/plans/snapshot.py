@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftlens.functions.text import zip5
@@ -54,6 +54,7 @@ def history_groups(as_of: dt.date) -> list[Group]:
         gh.project_outcomes_group(),
         gh.locality_group(),
         gh.latest_attributes_group(),
+        gh.latest_distance_group(),
         gh.latest_referral_group(),
         gh.identity_gift_group(),
         gh.earliest_zip_group(),
@@ -137,8 +138,8 @@ def build_snapshot(t: Tables, as_of: dt.date, eligibility_months: int | None = 2
     for part in (entity, daily, charge_table, email_table, site_table, share_feat, entity_labels):
         s = _left(s, part)
     s = s.join(open_teachers, "top_teacher_id", "left").join(open_schools, "top_school_id", "left")
-    s = s.join(shared_months, (s.donor_id == shared_months.donor_id) & (s._latest_gift_month == shared_months._share_month),
-               "left").drop(shared_months.donor_id)
+    shared_months = shared_months.withColumnsRenamed({"donor_id": "_sharer", "_share_month": "_month"})
+    s = s.join(shared_months, (c("donor_id") == c("_sharer")) & (c("_latest_gift_month") == c("_month")), "left")
     zips = F.broadcast(dp.zip_attributes(t.zip_census))
     s = s.withColumn("_zip5", zip5(F.coalesce(c("_gift_zip"), c("_sub_zip"))))
     s = s.join(zips, s._zip5 == zips.zip5, "left").drop("zip5")
@@ -221,6 +222,43 @@ def train_oot_snapshots(t: Tables, train_as_of: dt.date, oot_as_of: dt.date, eli
     return build_snapshot(t, train_as_of, eligibility_months).unionByName(build_snapshot(t, oot_as_of, eligibility_months))
 
 
+def snapshot_values(snapshot: DataFrame) -> DataFrame:
+    """A snapshot as one row per donor and column: its type, and the value as number, text or day."""
+    kinds = {"string": "text", "date": "day"}
+    types = {"number": "double", "text": "string", "day": "date"}
+    cells = [F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("column_type"), *[
+        (c(name).cast(t) if kinds.get(kind, "number") == field else F.lit(None).cast(t)).alias(field) for field, t in types.items()])
+        for name, kind in snapshot.dtypes if name not in ID_COLUMNS]
+    return snapshot.select("donor_id", "as_of", F.inline(F.array(*cells)))
+
+
+def feature_drift(train: DataFrame, oot: DataFrame) -> DataFrame:
+    """How the numeric features of two snapshots differ: missing shares, means, and the shift in training deviations."""
+    names = [n for n, kind in feature_columns(train) if kind == "numeric"]
+
+    def stats(snapshot: DataFrame) -> dict:
+        x = [c(n).cast("double") for n in names]
+        return snapshot.agg(F.count(F.lit(1)).alias("n"), *[F.count(v).alias(f"n{i}") for i, v in enumerate(x)],
+                            *[F.avg(v).alias(f"m{i}") for i, v in enumerate(x)], *[F.stddev_pop(v).alias(f"s{i}") for i, v in enumerate(x)],
+                            *[(F.max(v) > F.min(v)).alias(f"v{i}") for i, v in enumerate(x)]).first().asDict()
+
+    a, b, rows = stats(train), stats(oot), []
+    for i, name in enumerate(names):
+        missing = [1 - s[f"n{i}"] / s["n"] if s["n"] else None for s in (a, b)]
+        means = [s[f"m{i}"] for s in (a, b)]
+        shift = (means[1] - means[0]) / a[f"s{i}"] if None not in means and a[f"v{i}"] else None
+        rows.append((name, *missing, *means, shift))
+    return train.sparkSession.createDataFrame(
+        rows, "feature string, missing_train double, missing_oot double, mean_train double, mean_oot double, shift double")
+
+
+def read_snapshots(spark: SparkSession, path: str, as_of: dt.date | None = None) -> DataFrame:
+    """Snapshots written by :func:`write_snapshots`; with ``as_of`` only that date's files are read."""
+    df = spark.read.parquet(path).withColumn("as_of", c("as_of").cast("date"))
+    df = df.select("donor_id", "as_of", *[x for x in df.columns if x not in ID_COLUMNS])
+    return df if as_of is None else df.where(c("as_of") == F.lit(as_of))
+
+
 def write_snapshots(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
     """Write snapshots partitioned by ``as_of`` so readers prune to one date (Parquet or CSV)."""
     writer = df.write.mode(mode).partitionBy("as_of")

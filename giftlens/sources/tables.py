@@ -95,6 +95,19 @@ ZIP_CENSUS = _schema(
 
 BIG_EVENT_DAYS = _schema(("event_date", DT), ("event_name", S), ("is_big_event", B))
 
+DONATIONS = _schema(
+    ("donation_id", L), ("feedback_required", S), ("is_sty_offered", B), ("is_sty_eligible", B),
+    ("optional_donation_rate", D), ("match_xyi_multiplier", D), ("is_anonymous", B),
+)
+
+PAYMENT_ORIGINS = _schema(
+    ("payment_id", L), ("source", S), ("medium", S), ("intended_project_id", L), ("batch_name", S),
+)
+
+DONOR_CREDITS = _schema(("donor_id", L), ("available_balance", T.DecimalType(12, 2)))
+
+ESSENTIALS_LISTS = _schema(("essentials_list_id", L), ("teacher_id", L))
+
 SCHEMAS: dict[str, T.StructType] = {
     "gift_records": GIFT_RECORDS,
     "payments": PAYMENTS,
@@ -108,6 +121,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "share_actions": SHARE_ACTIONS,
     "zip_census": ZIP_CENSUS,
     "big_event_days": BIG_EVENT_DAYS,
+    "donations": DONATIONS,
+    "payment_origins": PAYMENT_ORIGINS,
+    "donor_credits": DONOR_CREDITS,
+    "essentials_lists": ESSENTIALS_LISTS,
 }
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -131,6 +148,12 @@ class Tables:
         self.root = root
         self.fmt = fmt
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables, but for those given."""
+        other = Tables(self.spark, self.root, self.fmt)
+        vars(other).update(frames)
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name, self.fmt)

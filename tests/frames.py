@@ -16,6 +16,7 @@ def data_dir(name: str) -> str:
 TABLES = [
     "gift_records", "payments", "projects", "donor_accounts", "email_events", "site_sessions",
     "tracking_users", "subscriptions", "recurring_charges", "share_actions", "zip_census", "big_event_days",
+    "donations", "payment_origins", "donor_credits", "essentials_lists",
 ]
 
 

@@ -2,9 +2,12 @@
 
 import math
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from frames import data_dir, duck
+from giftlens.functions.timecols import local_date
 from giftlens.models.tasks import grid_profiles, label_task_types
 from giftlens.plans import jobs
 from giftlens.plans import snapshot as sn
@@ -91,7 +94,8 @@ def test_gift_extract_conserves_money(spark):
     want = con.execute("""
         SELECT sum(amount) FROM payments p WHERE donor_id IN (SELECT donor_id FROM e)
           AND donor_id NOT IN (SELECT donor_id FROM donor_accounts WHERE grant_account)
-          AND coalesce(project_id, -1) NOT IN (SELECT project_id FROM projects WHERE sponsor_is_government)
+          AND coalesce(project_id, (SELECT intended_project_id FROM payment_origins o WHERE o.payment_id = p.payment_id), -1)
+            NOT IN (SELECT project_id FROM projects WHERE sponsor_is_government)
     """).fetchone()[0]
     assert math.isclose(got, float(want), rel_tol=1e-12)
 
@@ -123,29 +127,46 @@ def test_model_feature_columns_exclude_ids_dates_labels(spark):
     assert {n for n, k in feats.items() if k == "categorical"} == {n for n, t in snap.dtypes if t == "string" and n in expected}
 
 
-class _HistoryOnly(Tables):
-    """The sf0.01 tables with every gift on or after the as-of date removed."""
+def _features(snapshot):
+    return {r.donor_id: {k: v for k, v in r.asDict().items() if not k.startswith("label_")} for r in snapshot.collect()}
 
-    def __getattr__(self, name):
-        df = super().__getattr__(name)
-        if name == "gift_records":
-            from pyspark.sql import functions as F
 
-            df = df.where(F.col("payment_date") < F.lit(jobs.AS_OF))
-        return df
+@pytest.mark.parametrize("as_of", [jobs.AS_OF, jobs.OOT_AS_OF])
+def test_later_rows_do_not_change_features(spark, as_of):
+    """Rows from the as-of date on are removed from every event table; 2024-12-31 lies within a month."""
+    t = Tables(spark, data_dir("sf0.01"))
+    start = F.lit(f"{as_of} 00:00:00").cast("timestamp")
+    past = t.replaced(
+        gift_records=t.gift_records.where(F.col("payment_date") < F.lit(as_of)),
+        email_events=t.email_events.where(F.col("sent_at") < start),
+        recurring_charges=t.recurring_charges.where(F.col("created_at") < start),
+        site_sessions=t.site_sessions.where(F.coalesce(F.col("start_time").substr(1, 10) < str(as_of), F.lit(True))),
+        share_actions=t.share_actions.where(local_date("event_at") < F.lit(as_of)),
+    )
+    whole, cut = _features(sn.build_snapshot(t, as_of)), _features(sn.build_snapshot(past, as_of))
+    assert whole.keys() == cut.keys()
+    shared_later = {"latest_shared_any"}  # counts the whole month of the latest gift
+    different = {(donor, k) for donor, row in whole.items() for k, v in row.items() if k not in shared_later and not _same(v, cut[donor][k])}
+    assert not different, sorted(different)[:5]
 
 
-def test_future_gifts_do_not_change_features(spark, snapshot):
+def test_written_snapshot_has_the_same_values(spark, snapshot):
     root, snap = snapshot
-    cut = sn.build_snapshot(_HistoryOnly(spark, root), jobs.AS_OF).toPandas().set_index("donor_id")
-    features = [x for x in snap.columns if not x.startswith("label_")]
-    assert set(cut.index) == set(snap.index)
-    bad = []
-    for col in features:
-        for donor in snap.index:
-            a, b = snap.at[donor, col], cut.at[donor, col]
-            a = None if a is None or (isinstance(a, float) and math.isnan(a)) else (a.item() if hasattr(a, "item") else a)
-            b = None if b is None or (isinstance(b, float) and math.isnan(b)) else (b.item() if hasattr(b, "item") else b)
-            if not _same(a, b):
-                bad.append((col, donor, a, b))
-    assert not bad, bad[:5]
+    long = jobs.snapshot_columns(spark, root)
+    assert long.columns == ["donor_id", "as_of", "column_name", "column_type", "number", "text", "day"]
+    got = {(r.donor_id, r.column_name): next((v for v in (r.number, r.text, r.day) if v is not None), None) for r in long.collect()}
+    columns = [x for x in snap.columns if x != "as_of"]
+    assert len(got) == len(snap) * len(columns)
+    plain = lambda v: None if v is None or v is pd.NaT or v != v else v.item() if hasattr(v, "item") else v
+    assert all(_same(got[donor, x], plain(snap.at[donor, x])) for x in columns for donor in snap.index)
+    assert snap["latest_distance_mi"].notna().sum() > 10
+
+
+def test_snapshot_from_raw_tables_uses_the_extract(spark):
+    root = data_dir("sf0.01")
+    rows = jobs.warehouse_to_snapshot(spark, root).where("column_name in ('lifetime_gift_count', 'label_will_use_account_credit_next_90d')").collect()
+    extract = jobs.gift_extract(spark, root).where(F.col("payment_date") < F.lit(jobs.AS_OF)).groupBy("donor_id").count()
+    counts = {r.donor_id: r["count"] for r in extract.collect()}
+    got = {r.donor_id: r.number for r in rows if r.column_name == "lifetime_gift_count"}
+    assert all(got[d] == counts.get(d) for d in got) and any(got.values())
+    assert {r.number for r in rows if r.column_name != "lifetime_gift_count"} == {0}
