@@ -20,9 +20,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftlens.models import tuning
+from giftlens.models import explain, tuning
 from giftlens.models.ensemble import ensemble_decision, select_best_model
-from giftlens.models.pipeline import FeatureSpec, balanced_weights, score, split_features
+from giftlens.models.pipeline import FeatureSpec, balanced_weights, feature_names, score, split_features
 from giftlens.models.selection import SelectionConfig, run_feature_selection
 from giftlens.operators import cohorts as co
 from giftlens.operators import evaluation as ev
@@ -201,10 +201,27 @@ def train_cohort_models(spark: SparkSession, train: DataFrame, oot: DataFrame, l
     return metrics_frame(spark, [row for rows in found for row in rows])
 
 
-def run_report(metrics: DataFrame) -> DataFrame:
+def _explain(path: str, oot: DataFrame) -> None:
+    """Write what drives a saved model: contributions of every feature for each row of ``oot``, or its coefficients."""
+    spark = oot.sparkSession
+    features = spark.read.parquet(f"{path}/features").collect()
+    spec = FeatureSpec(*(tuple(r["feature"] for r in features if r["kind"] == kind) for kind in ("numeric", "categorical")))
+    model = PipelineModel.load(f"{path}/model")
+    names, last = feature_names(model, spec), model.stages[-1]
+    if hasattr(last, "coefficients"):
+        rows = [("(intercept)", float(last.intercept)), *zip(names, map(float, last.coefficients.toArray()))]
+        spark.createDataFrame(rows, "feature string, coefficient double").coalesce(1).write.mode("overwrite").parquet(f"{path}/coefficients")
+        return
+    last.write().overwrite().save(f"{path}/trees")
+    prepared = PipelineModel(model.stages[:-1]).transform(oot)
+    explain.tree_shap_values(prepared, explain.load_trees(spark, f"{path}/trees"), names).write.mode("overwrite").parquet(f"{path}/contributions")
+
+
+def run_report(metrics: DataFrame, oot: DataFrame, cohorts: Mapping[str, Mapping[str, Any]]) -> DataFrame:
     """A finished run as one row per model: scores, which model to use, and from which score on a donor is worth contacting.
 
-    For each chosen classifier its lift table and thresholds are written next to its predictions.
+    Next to a chosen classifier's predictions, its lift table and thresholds are written; next to any chosen single
+    model, its coefficients or the contributions of each feature to the scores of the out-of-time rows.
     """
     spark = metrics.sparkSession
     fitted = metrics.where(c("error").isNull())
@@ -220,6 +237,8 @@ def run_report(metrics: DataFrame) -> DataFrame:
             thresholds = ev.optimize_thresholds(ev.threshold_curve(scored))
             thresholds.coalesce(1).write.mode("overwrite").parquet(f"{r['path']}/thresholds")
             cuts = {x["objective"]: x["threshold"] for x in thresholds.collect()}
+        if best and r["model"] != ENSEMBLE:
+            _explain(r["path"], co.apply_cohort(oot, cohorts[r["cohort"]]))
         failed = r["error"] is not None
         rows.append((r["cohort"], r["label"], r["model"], "failed" if failed else "fitted", r["n_train"], r["n_oot"],
                      None if failed else r["train_score"], None if failed else r["oot_score"], int(best), cuts.get("f1"), cuts.get("profit")))

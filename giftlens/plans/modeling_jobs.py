@@ -240,7 +240,7 @@ MODEL_NAMES = {"logreg": "logistic", "lgbm": "boosted", "lgbm_regressor": "boost
 
 def cohort_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Which model to use for each cohort and label, and from which score on a donor is worth contacting."""
-    report = run_report(_cohort_run(spark, root))
+    report = run_report(_cohort_run(spark, root), modeling_snapshots(spark, root)[1], co.DEFAULT_COHORTS)
     return report.replace(MODEL_NAMES, subset=["model"])
 
 

@@ -102,9 +102,7 @@ def test_tree_shap_adds_up_and_matches_brute_force(spark, planted, tmp_path):
             for s in itertools.combinations(others, r):
                 w = math.factorial(len(s)) * math.factorial(m - len(s) - 1) / math.factorial(m)
                 brute[i] += w * (cond_exp(0, set(s) | {i}) - cond_exp(0, set(s)))
-    phi = np.zeros(m)
-    xp.tree_shap(tree, x, phi)
-    assert np.allclose(phi, brute, atol=1e-9)
+    assert np.allclose(xp.contributions(xp.leaf_paths([tree]), np.array([x]))[0], brute, atol=1e-9)
 
 
 def test_cohort_not_equal_keeps_null_and_unknown_column_raises(spark):
@@ -180,7 +178,7 @@ def test_a_cohort_without_donors_is_recorded(spark, planted):
     labels, cohorts = {"y": "classification"}, {"nobody": {"x1": {"operator": ">", "value": 1e9}}}
     metrics = training.train_cohort_models(spark, planted, planted, labels, cohorts, training.TrainConfig())
     assert [(r.model, r.error is not None) for r in metrics.collect()] == [("logreg", True), ("lgbm", True)]
-    report = training.run_report(metrics).collect()
+    report = training.run_report(metrics, planted, cohorts).collect()
     assert [(r.status, r.n_train, r.oot_metric, r.is_best) for r in report] == [("failed", 0, None, 0)] * 2
 
 
@@ -214,12 +212,18 @@ def test_a_stopped_run_goes_on_without_fitting_a_model_twice(spark, planted, tmp
     assert sorted(fitted) == sorted([*kinds, fitted[2]])  # only the interrupted model was started again
     assert set(kinds) <= set(rows) and not any(r.error for r in rows.values())
     assert run() and len(fitted) == 6
-    report = training.run_report(training.metrics_frame(spark, [r.asDict() for r in rows.values()])).collect()
+    report = training.run_report(training.metrics_frame(spark, [r.asDict() for r in rows.values()]), train, {"all": {}}).collect()
     best = {r.label: r for r in report if r.is_best}
     assert len(best) == 2 and best["label_y"].oot_metric > 0.8
     assert best["label_y"].f1_threshold is not None and best["label_revenue"].profit_threshold is None
     lift = spark.read.parquet(rows["label_y", best["label_y"].model].path + "/lift")
     assert lift.agg(F.sum("n")).first()[0] == 400
+    for r in best.values():
+        path = rows[r.label, r.model].path
+        if r.model in ("lgbm", "lgbm_regressor"):
+            assert spark.read.parquet(f"{path}/contributions").select("donor_id").distinct().count() == 400
+        elif r.model != "ensemble":
+            assert {"(intercept)", "x1"} <= {x.feature for x in spark.read.parquet(f"{path}/coefficients").collect()}
 
 
 def test_best_model_and_ensemble_of_every_cohort_and_label(spark, cohort_run):
