@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from giftlens.llm.batches import slices
 from giftlens.llm.shingles import EXACT_BYTES, SpanHashes
-from giftlens.llm.storage import possibly_in, stored
+from giftlens.llm.storage import discard, possibly_in, stored
 
 SLICE_BYTES = 1_000_000
 _LOW = np.uint64(2**32 - 1)
@@ -126,7 +126,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, sequence: int = 6
         f"doc_id {kind}, text_hash long, low int, high int, anchor long, stretch long"), "stretches")
     again = stored(stretches.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("differ")).where("n > 1").drop("n"), "anchors")
-    stretches = stored(stretches.join(again, "anchor"), "shared-stretches")
+    every, stretches = stretches, stored(stretches.join(again, "anchor"), "shared-stretches")
+    discard(every, again)
 
     place = F.struct("doc_id", "text_hash", "low", "high")
     kinds = stored(stretches.groupBy(*one).agg(F.count("*").alias("n"), F.first("differ").alias("differ"), F.min(place).alias("place"))
@@ -145,6 +146,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200, sequence: int = 6
     parts = windows.where("n = 1").join(twice, "window").join(single, "kind").select(*same, F.col("start").alias("low"), F.col("start").alias("high"))
 
     covered = stored(whole.union(parts).groupBy(*same).agg(F.collect_list(F.struct("low", "high")).alias("at")), "covered")
+    discard(stretches, kinds, edges, twice)
     hit = possibly_in(docs, covered).alias("t").join(covered.alias("c"), null_safe("t", "c"), "left").select("t.doc_id", "text", "at")
     clean = possibly_in(docs, covered, inside=False).select("doc_id", "text", F.lit(None).cast(covered.schema["at"].dataType).alias("at"))
     return hit.union(clean).mapInArrow(
