@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from giftlens.models.boosting import Fit, Trainer
+from giftlens.models.boosting import Block, Fit, Trainer, _sums
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +87,28 @@ def test_labels_of_one_class_and_empty_tables(prepared):
         assert (_scores(trainer.model(fit, trainer.fit([fit])[0]), prepared, True) > 0.5).all()
     with Trainer(prepared.limit(0), ["will_give"]) as trainer, pytest.raises(ValueError, match="no rows"):
         trainer.fit([fit])
+
+
+def test_tasks_share_the_rows_of_each_level(prepared):
+    columns = (["will_give", "revenue"], ["weight"], "fold")
+    with Trainer(prepared, *columns) as whole, Trainer(prepared, *columns, block_rows=300, whole_blocks=1) as cut:
+        for a, b in zip(whole.fit(FITS), cut.fit(FITS)):
+            np.testing.assert_array_equal(a.feature, b.feature)
+            np.testing.assert_array_equal(a.bin, b.bin)
+            np.testing.assert_array_equal(a.rows, b.rows)
+            np.testing.assert_allclose(a.value, b.value, atol=1e-9)
+
+
+def test_usual_values_are_not_added_up():
+    bins = np.zeros((1000, 3), np.uint8)
+    bins[:10, 1], bins[:, 2] = 4, np.arange(1000) % 2
+    target, group = np.arange(1000.0), np.arange(1000) % 3 - 1
+    block = Block(bins, {}, np.zeros(1000))
+    assert len(block.cells()[0]) == 510
+    count, weight, total = _sums(block, group, 2, target, np.full(1000, 2.0))
+    for g in (0, 1):
+        for feature in range(3):
+            rows = np.bincount(bins[group == g, feature], minlength=32)
+            np.testing.assert_array_equal(count[g, feature], rows)
+            np.testing.assert_array_equal(weight[g, feature], 2 * rows)
+            np.testing.assert_allclose(total[g, feature], np.bincount(bins[group == g, feature], 2 * target[group == g], 32))
