@@ -276,3 +276,16 @@ def test_explained_model_has_a_hundred_trees(spark, planted, monkeypatch):
         with pytest.raises(ZeroDivisionError):
             job(spark, "made-up")
     assert [params["maxIter"] for params in asked] == [100, 100, 100]
+
+
+@pytest.mark.parametrize("kind", ["lgbm", "lgbm_regressor", "tweedie"])
+def test_a_single_model_reads_its_prepared_rows_from_memory(spark, planted, monkeypatch, kind):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
+
+    kept = []
+    for estimator in (GBTClassifier, GBTRegressor, GeneralizedLinearRegression):
+        monkeypatch.setattr(estimator, "fit", lambda self, rows, fit=estimator.fit: kept.append(rows.is_cached) or fit(self, rows))
+    monkeypatch.setattr(tuning, "BLOCK_ROWS", 100)
+    tuning.fit_model(planted, FeatureSpec(("x1", "x2"), ("cat",)), "y", kind, {} if kind == "tweedie" else {"maxIter": 3})
+    assert kept == [True]
