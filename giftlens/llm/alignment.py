@@ -31,16 +31,21 @@ _IDS = "array<int>"
 ALIGNED = f"doc_id long, a_ids {_IDS}, b_ids {_IDS}, a_sizes {_IDS}, b_sizes {_IDS}"
 
 
-def _spans(ids: np.ndarray, vocabulary: vocabularies.Vocabulary, documents: np.ndarray) -> pd.DataFrame:
-    """Document, place, first byte and end of each token; bytes are counted through the batch."""
-    end = np.cumsum(vocabulary.sizes[ids])
-    return pd.DataFrame({"doc": documents, "token": np.arange(len(ids)), "start": end - vocabulary.sizes[ids], "end": end})
+def _spans(ids: np.ndarray, vocabulary: vocabularies.Vocabulary) -> pd.DataFrame:
+    """Place, first byte and end of each token; bytes are counted through the batch."""
+    sizes = vocabulary.sizes[ids]
+    end = np.cumsum(sizes)
+    return pd.DataFrame({"token": np.arange(len(ids)), "start": end - sizes, "end": end})
 
 
 def _links(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """Places of the A and B tokens of one document that overlap and end together, in order."""
-    covered_a = pd.merge_asof(a, b, on="start", by="doc", suffixes=("_a", "_b"))
-    covered_b = pd.merge_asof(b, a, on="start", by="doc", suffixes=("_b", "_a"), allow_exact_matches=False)
+    """Places of the A and B tokens that overlap and end together, in order.
+
+    Both sides have the same bytes in each document, so every document starts with a token of each side at the same
+    byte, and no link crosses documents.
+    """
+    covered_a = pd.merge_asof(a, b, on="start", suffixes=("_a", "_b"))
+    covered_b = pd.merge_asof(b, a, on="start", suffixes=("_b", "_a"), allow_exact_matches=False)
     links = [pairs.loc[pairs["end_a"] == pairs["end_b"], ["token_a", "token_b"]].astype("int64") for pairs in (covered_a, covered_b)]
     return pd.concat(links).sort_values("token_a")
 
@@ -68,14 +73,12 @@ def align(docs: DataFrame, byte_level_json: str, piece_model: bytes) -> DataFram
             coded = [side.encode([t or "" for t in texts]) for side in sides]
             for i, text in enumerate(texts):
                 whole = b" " + (text or "").encode()
-                if not text or any(b"".join(map(side.token_bytes.__getitem__, np.frombuffer(ids[i], "<u4").tolist())) != whole
-                                   for side, ids in zip(sides, coded)):
+                if not text or any(side.decode(np.frombuffer(ids[i], "<u4")) != whole for side, ids in zip(sides, coded)):
                     coded[0][i] = coded[1][i] = b""
             counts = [np.array([len(x) // 4 for x in ids]) for ids in coded]
             ids = [np.frombuffer(b"".join(x), "<u4") for x in coded]
-            documents = [np.repeat(np.arange(len(texts)), n) for n in counts]
-            links = _links(*map(_spans, ids, sides, documents))
-            groups = np.bincount(documents[0][links["token_a"]], minlength=len(texts))
+            links = _links(*map(_spans, ids, sides))
+            groups = np.bincount(np.repeat(np.arange(len(texts)), counts[0])[links["token_a"]], minlength=len(texts))
             sizes = [np.diff(links[c].to_numpy(), prepend=-1) for c in ("token_a", "token_b")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(_lists, ids, counts), *(_lists(s, groups) for s in sizes)],

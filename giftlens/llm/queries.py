@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftlens.llm import alignment, bpe, codebooks, jaccard, language, lattice, licenses, lines, mixing, passages, pii, quality, token_files
-from giftlens.llm.storage import new_path, stored
+from giftlens.llm.storage import discard, new_path, stored
+from giftlens.session import with_short_batches
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -101,10 +102,13 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     with open(token_files.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, \
             open(token_files.tokenizer_file("piece_bpe_32k.model"), "rb") as b:
-        aligned = stored(alignment.align(_table(spark, tables_dir, "documents"), a.read(), b.read()), "aligned")
+        documents = _table(with_short_batches(spark), tables_dir, "documents")
+        aligned = stored(alignment.align(documents, a.read(), b.read()), "aligned")
     described = alignment.describe(aligned, alignment.pair_counts(aligned))
     digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
-    return described.withColumn("groups_sha256", digest).drop("groups")
+    result = stored(described.withColumn("groups_sha256", digest).drop("groups"), "alignment")
+    discard(aligned)
+    return spark.read.schema(result.schema).parquet(result.stored_at)
 
 
 def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ whole texts instead.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -36,6 +37,7 @@ class Vocabulary:
     def __init__(self, token_bytes: list[bytes], encode_batch, by_word: bool, spaced: bool, known_words: int):
         self.token_bytes = token_bytes
         self.sizes = np.array([len(t) for t in token_bytes], dtype=np.int64)
+        self._joined, self._starts = np.frombuffer(b"".join(token_bytes), np.uint8), np.cumsum(self.sizes) - self.sizes
         self._encode_batch, self._by_word, self._spaced, self._room = encode_batch, by_word, spaced, known_words
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = self._first if spaced else {}
@@ -55,8 +57,17 @@ class Vocabulary:
         self._forget(self._later, new)
         return out
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of all tokens in a row."""
+        sizes = self.sizes[ids]
+        shift = self._starts[ids] - (np.cumsum(sizes) - sizes)
+        return self._joined[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes()
+
     def _packed(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, dtype="<u4").tobytes() for ids in self._encode_batch(texts)]
+        coded = self._encode_batch(texts)
+        ends = [*itertools.accumulate(map(len, coded), initial=0)]
+        every = np.fromiter(itertools.chain.from_iterable(coded), "<u4", ends[-1]).tobytes()
+        return [every[4 * start:4 * end] for start, end in itertools.pairwise(ends)]
 
     def _learn(self, known: dict[str, bytes], seen: set[str], prefix: str) -> list[str]:
         new = list(seen - known.keys())

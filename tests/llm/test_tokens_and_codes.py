@@ -7,11 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from giftlens.llm import alignment, codebooks, range_coder, token_files, vocabularies
+from giftlens.session import with_short_batches
 
 # Made up for the test: blanks of all kinds, special tokens as text, other scripts, control characters and long texts.
 TEXTS = [None, "", " ", "a", "A a", "  two  spaces ", "tabs\tand\nlines \n\n x", "it's <|endoftext|> </s> <0x41>", "漢字 かな 🙂🙂",
@@ -88,6 +90,18 @@ def test_alignment_of_an_empty_table(docs, tokenizers):
     assert alignment.describe(aligned, alignment.pair_counts(aligned)).collect() == []
 
 
+def test_long_lists_reach_python_in_short_batches(spark):
+    """Every batch is counted in the session that the alignment uses; the caller's session keeps its settings."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    own = with_short_batches(spark, rows=40)
+    count = lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches)
+    sizes = [r["n"] for r in own.range(0, 1000, 1, 2).mapInArrow(count, "n long").collect()]
+    assert sum(sizes) == 1000 and max(sizes) == 40
+    assert spark.conf.get(setting) == before
+    assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+
+
 def test_words_are_forgotten_without_changing_tokens(tokenizers):
     texts = [t for t in TEXTS if t] * 2
     got = vocabularies.byte_level(tokenizers[0], known_words=5)
