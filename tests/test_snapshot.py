@@ -12,6 +12,7 @@ from giftlens.models.tasks import grid_profiles, label_task_types
 from giftlens.plans import jobs
 from giftlens.plans import snapshot as sn
 from giftlens.sources import Tables
+from giftlens.sources.tables import SCHEMAS
 
 PARTS = [
     "lifetime_giving", "windowed_giving", "giving_recency", "giving_rhythm", "giving_velocity", "channel_mix",
@@ -170,3 +171,15 @@ def test_snapshot_from_raw_tables_uses_the_extract(spark):
     got = {r.donor_id: r.number for r in rows if r.column_name == "lifetime_gift_count"}
     assert all(got[d] == counts.get(d) for d in got) and any(got.values())
     assert {r.number for r in rows if r.column_name != "lifetime_gift_count"} == {0}
+
+
+def test_snapshot_joins_pass_on_few_columns(spark, tmp_path):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    snap = sn.build_snapshot(Tables(spark, str(tmp_path)), jobs.AS_OF)
+    nodes, widths = [snap._jdf.queryExecution().optimizedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join" and node.joinType().sql() in ("LEFT OUTER", "FULL OUTER"):
+            widths.append(node.output().size())
+    assert len(widths) >= 12 and max(widths) <= 50, widths
