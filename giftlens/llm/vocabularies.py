@@ -20,6 +20,8 @@ KNOWN_WORDS = 250_000
 #: A space between two visible characters. U+180E is white space in older character tables only.
 _BORDER = re.compile(r"(?<=[^\s᠎]) (?=[^\s᠎])")
 _IRREGULAR = re.compile(r"\A\s|\s\s|\s\Z|᠎")
+#: A word that has no white space at its ends, so that a space next to it is a border. New ones are encoded so many at once.
+_PLAIN, JOINED_WORDS = re.compile(r"[^\s᠎](?:.*[^\s᠎])?", re.DOTALL), 200
 
 
 def words(text: str) -> list[str]:
@@ -34,6 +36,8 @@ class Vocabulary:
     text if ``spaced``, which makes ids of both kinds of tokenizer cover the same bytes.
     """
 
+    _joins = True
+
     def __init__(self, token_bytes: list[bytes], encode_batch, by_word: bool, spaced: bool, known_words: int):
         self.token_bytes = token_bytes
         self.sizes = np.array([len(t) for t in token_bytes], dtype=np.int64)
@@ -71,9 +75,25 @@ class Vocabulary:
 
     def _learn(self, known: dict[str, bytes], seen: set[str], prefix: str) -> list[str]:
         new = list(seen - known.keys())
-        known.update(zip(new, self._packed([prefix + w for w in new])))
+        joined = [w for w in new if _PLAIN.fullmatch(w)] if prefix and self._joins else []
+        known.update(zip(joined, self._packed_words(joined)))
+        alone = [w for w in new if w not in known] if len(joined) < len(new) else []
+        known.update(zip(alone, self._packed([prefix + w for w in alone])))
         return new
 
+    def _packed_words(self, plain: list[str]) -> list[bytes]:
+        """Ids of words, each with a space before it. A few long texts take the tokenizer less time than many short ones."""
+        if plain:
+            texts = [" " + " ".join(group) for group in itertools.batched(plain, JOINED_WORDS)]
+            ids = np.frombuffer(b"".join(self._packed(texts)), "<u4")
+            ends, wanted = np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) + 1 for w in plain])
+            if len(ends) and ends[-1] == wanted[-1]:
+                last = np.searchsorted(ends, wanted)
+                if (ends[last] == wanted).all():
+                    every = ids.tobytes()
+                    return [every[start:end] for start, end in itertools.pairwise([0, *(4 * last + 4).tolist()])]
+        return self._packed([" " + w for w in plain])  # also where tokens don't give back all bytes or cross spaces
+
     def _forget(self, known: dict[str, bytes], new: list[str]) -> None:
         if len(known) > self._room:
             for word in new:
@@ -122,5 +142,7 @@ def word_pieces(saved: bytes, known_words: int = KNOWN_WORDS) -> Vocabulary:
 class _Pieces(Vocabulary):
     """The model adds the space that starts each word."""
 
+    _joins = False  # long texts take these models as long as short ones
+
     def _packed(self, texts: list[str]) -> list[bytes]:
         return super()._packed([t[1:] for t in texts])

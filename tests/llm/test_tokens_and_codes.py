@@ -109,6 +109,15 @@ def test_words_are_forgotten_without_changing_tokens(tokenizers):
         assert [np.frombuffer(x, "<u4").tolist() for x in got.encode(part)] == [tokenizers[2](t) for t in part]
 
 
+def test_new_words_reach_the_tokenizer_many_at_once(tokenizers):
+    vocabulary = vocabularies.byte_level(tokenizers[0], known_words=7)
+    texts, given, encode = [t or "" for _, t, *_ in _rows()], [], vocabulary._encode_batch
+    vocabulary._encode_batch = lambda batch: given.extend(batch) or encode(batch)
+    ids = vocabulary.encode(texts)
+    assert ids == [np.array(e, "<u4").tobytes() for e in encode(texts)]
+    assert len(given) < len({w for t in texts for w in vocabularies.words(t)}) / 20
+
+
 @pytest.mark.parametrize("n, largest", [(0, 1), (1, 5), (2, 9), (1024, 3), (1025, 40_000), (30_000, 1), (50_000, 300)])
 def test_range_coder_gives_ids_back(n, largest):
     ids = np.random.default_rng(n).integers(0, largest, n).astype("<u4")
